@@ -143,3 +143,31 @@ def row_index(df: DataFrame, order_by: str, index_col: str = "row_index",
     start = F.col("_off") + F.coalesce(F.sum("_count").over(w), F.lit(0))
     numbered = bucketed.join(F.broadcast(offset_table), "_b").withColumn("_start", start).drop("_b", "_off")
     return expand_numbered(numbered, "_start", "_count", index_col)
+
+
+def prefix_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
+               buckets: int = 1024) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over rows with a smaller ``order_col``.
+
+    ``order_col`` must be numeric and distinct per row (aggregate first). The rows are
+    checkpointed, cut into approximate-quantile buckets, and summed within each bucket
+    by a window; bucket totals (a bounded table) supply the offsets.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = df.withColumn("_k", F.col(order_col).cast("double")).checkpoint(eager=True)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(rows.approxQuantile("_k", probs, 1 / (4 * buckets))))
+    bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_k", outputCol="_b",
+                          handleInvalid="keep").transform(rows).drop("_k")
+    totals = sorted((r["_b"], r["_t"] or 0) for r in
+                    bucketed.groupBy("_b").agg(F.sum(value_col).alias("_t")).collect())
+    offsets, seen = [], 0
+    for b, t in totals:
+        offsets.append((b, seen))
+        seen += t
+    # At most ``buckets`` offsets: a bounded table, safe to broadcast.
+    value_type = df.schema[value_col].dataType.simpleString()
+    offset_table = df.sparkSession.createDataFrame(offsets, f"_b double, _off {value_type}")
+    w = Window.partitionBy("_b").orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, -1)
+    running = F.col("_off") + F.coalesce(F.sum(value_col).over(w), F.lit(0))
+    return bucketed.join(F.broadcast(offset_table), "_b").withColumn(out_col, running).drop("_b", "_off")
