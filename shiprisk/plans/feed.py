@@ -104,6 +104,13 @@ SELECT feed_seq, reasons = '' AS valid, nullif(reasons, '') AS reject_reason FRO
 """
 
 
+QUARANTINE_SQL = f"""
+SELECT v.feed_seq, f.value, d.corrupt, v.reject_reason
+FROM ({VALIDATE_ORDERS_SQL}) v JOIN order_feed f USING (feed_seq) JOIN ({DECODE_ORDER_JSON_SQL}) d USING (feed_seq)
+WHERE NOT v.valid
+"""
+
+
 def replay_orders_as_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Historical (non-cancelled) order lines as wire-format feed lines.
 
