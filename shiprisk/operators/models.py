@@ -29,10 +29,14 @@ BOOSTED_GRID = {"maxDepth": [3, 5, 10], "maxBins": [32, 64], "maxIter": [10, 30,
 
 def random_forest(spec: FeatureSpec = DEFAULT_SPEC, num_trees: int = 20, max_depth: int = 5, max_bins: int = 32,
                   seed: int = SEED) -> RandomForestClassifier:
-    """Bootstrapped Gini forest with automatic feature subsets."""
+    """Bootstrapped Gini forest with automatic feature subsets.
+
+    ``cacheNodeIds`` keeps each row's current node between levels instead of walking
+    every tree from its root again; it changes the cost of deep trees, not the model.
+    """
     return RandomForestClassifier(featuresCol=spec.features_col, labelCol=spec.label, numTrees=num_trees,
                                   maxDepth=max_depth, maxBins=max_bins, impurity="gini", bootstrap=True,
-                                  featureSubsetStrategy="auto", seed=seed)
+                                  featureSubsetStrategy="auto", seed=seed, cacheNodeIds=True)
 
 
 def logistic(spec: FeatureSpec = DEFAULT_SPEC, max_iter: int = 50) -> LogisticRegression:
@@ -45,7 +49,7 @@ def boosted_trees(spec: FeatureSpec = DEFAULT_SPEC, max_iter: int = 50, max_dept
                   step_size: float = 0.1, seed: int = SEED) -> GBTClassifier:
     """Gradient-boosted trees with logistic loss."""
     return GBTClassifier(featuresCol=spec.features_col, labelCol=spec.label, maxIter=max_iter, maxDepth=max_depth,
-                         maxBins=max_bins, stepSize=step_size, lossType="logistic", seed=seed)
+                         maxBins=max_bins, stepSize=step_size, lossType="logistic", seed=seed, cacheNodeIds=True)
 
 
 def labelled(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

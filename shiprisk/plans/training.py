@@ -178,8 +178,6 @@ def tuned_search(spark: SparkSession, tables_dir: str, kind: str, refit: bool =
             pass
     classifier, grid = ((ml.random_forest(SPEC), ml.FOREST_GRID) if kind == "forest"
                         else (ml.boosted_trees(SPEC), ml.BOOSTED_GRID))
-    if kind == "forest":
-        classifier = classifier.setCacheNodeIds(True)
     cv_model = cross_validate(assign_folds(train, KEY, 5), classifier, grid, SPEC)
     save_search(cv_model, path)
     save_pipeline(ml.best_model(cv_model), path + "_best")
