@@ -13,11 +13,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.operators.features import feature_stages, fit_features, known_categories, slot_rows
+from shiprisk.operators.features import feature_stages, known_categories, slot_rows
 from shiprisk.spec import DEFAULT_SPEC, FeatureSpec
 
 SEED = 42
@@ -108,24 +108,6 @@ def auc_evaluator(spec: FeatureSpec = DEFAULT_SPEC) -> BinaryClassificationEvalu
                                          metricName="areaUnderROC", numBins=0)
 
 
-def tune(train: DataFrame, classifier, grid: dict[str, list], spec: FeatureSpec = DEFAULT_SPEC,
-         fold_col: str = "fold", folds: int = 5, parallelism: int = 4) -> CrossValidatorModel:
-    """Cross-validate every grid candidate on every fold by mean AUC, then refit the best on all rows.
-
-    The encoding stages are fitted once on all training rows and enter the searched
-    pipeline already fitted, so each candidate fit trains only the classifier. Folds
-    come from ``fold_col`` (assigned by key, so copies of a row share a fold). The
-    best candidate is the first with the highest mean AUC, in grid order.
-    """
-    data = labelled(train, spec)
-    features = fit_features(data, spec)
-    estimator = Pipeline(stages=[features, classifier])
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=param_grid(classifier, grid),
-                        evaluator=auc_evaluator(spec), numFolds=folds, foldCol=fold_col, seed=SEED,
-                        parallelism=parallelism, collectSubModels=False)
-    return cv.fit(data)
-
-
 def search_report(cv_model: CrossValidatorModel, params: dict[str, str]) -> list[tuple]:
     """Rows of (param values..., mean_auc, is_best) for every candidate, in grid order."""
     metrics = list(cv_model.avgMetrics)
@@ -137,10 +119,6 @@ def search_report(cv_model: CrossValidatorModel, params: dict[str, str]) -> list
     return rows
 
 
-def best_params(cv_model: CrossValidatorModel, params: dict[str, str]) -> tuple:
-    return next(r[:-2] for r in search_report(cv_model, params) if r[-1])
-
-
 def best_model(cv_model: CrossValidatorModel) -> PipelineModel:
     """The refitted best pipeline, flattened to encoding stages plus classifier."""
     model = cv_model.bestModel

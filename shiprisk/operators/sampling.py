@@ -8,8 +8,6 @@ sorts the whole table or routes a class through one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +101,3 @@ def index_holdout(indexed: DataFrame, n: int, index_col: str = "row_index") -> t
 def with_side(indexed: DataFrame, n: int, index_col: str = "row_index", side_col: str = "side") -> DataFrame:
     """Tag each indexed row ``head`` (index < n) or ``rest``."""
     return indexed.withColumn(side_col, F.when(F.col(index_col) < n, "head").otherwise("rest"))
-
-
-def select_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)

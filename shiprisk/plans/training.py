@@ -17,15 +17,16 @@ from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiprisk.functions.dates import order_month
 from shiprisk.functions.verdict import risk_verdict
 from shiprisk.operators import features as feat
 from shiprisk.operators import metrics
 from shiprisk.operators import models as ml
-from shiprisk.operators.prepare import drop_incomplete, training_rows, with_order_month
+from shiprisk.operators.prepare import drop_incomplete, training_rows
 from shiprisk.operators.tuning import cross_validate
 from shiprisk.operators.sampling import assign_folds, oversample_minority, split_sides
 from shiprisk.operators.validate import conform_orders, domain_vocabulary, validate_orders
-from shiprisk.session import fresh_path, work_path
+from shiprisk.session import work_path
 from shiprisk.sources.models import load_pipeline, load_search, save_pipeline, save_search
 from shiprisk.sources.tables import order_lines, read_table
 from shiprisk.spec import DEFAULT_SPEC, FeatureSpec
@@ -286,7 +287,7 @@ MAX_SCREEN_CARDINALITY = 100
 
 
 def screen_candidates(raw: DataFrame) -> tuple[list[str], list[str]]:
-    """(numeric, categorical) candidate columns for screening, ``order_date`` entering as its month.
+    """(numeric, categorical) candidate columns for screening; ``order_date`` enters as its month.
 
     String columns with more than 100 distinct values are left out. Cardinality is
     first estimated with a sketch in one pass; only columns near the cut are counted
@@ -296,7 +297,7 @@ def screen_candidates(raw: DataFrame) -> tuple[list[str], list[str]]:
             and not (c.endswith("_id") and c not in SCREEN_KEPT_IDS) and c != "order_date"]
     types = dict(raw.dtypes)
     strings = [c for c in cols if types[c] == "string"]
-    numeric = [c for c in cols if types[c] != "string"] + ["order_month"]
+    numeric = [c for c in cols if types[c] != "string"] + ["order_date"]
     approx = raw.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in strings]).first().asDict() if strings else {}
     clear = {c for c, n in approx.items() if n <= MAX_SCREEN_CARDINALITY * 0.8}
     border = [c for c, n in approx.items() if MAX_SCREEN_CARDINALITY * 0.8 < n <= MAX_SCREEN_CARDINALITY * 1.25]
@@ -309,7 +310,8 @@ def screen_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw order columns ranked by a forest's impurity importance for late delivery."""
     raw = order_lines(spark, tables_dir)
     numeric, categorical = screen_candidates(raw)
-    rows = with_order_month(raw, "order_date").select(*numeric, *categorical, LABEL)
+    # The order time enters as its month, under the column's own name.
+    rows = raw.withColumn("order_date", order_month("order_date")).select(*numeric, *categorical, LABEL)
     spec = FeatureSpec(numeric=tuple(numeric), categorical=tuple(categorical), label=LABEL)
     complete = drop_incomplete(rows, spec).persist()
     try:

@@ -5,19 +5,23 @@ executor or driver host. The root is, in order of preference:
 
 1. the session setting ``spark.shiprisk.workDir``;
 2. the cluster's checkpoint folder, ``spark.checkpoint.dir``;
-3. the folder given to ``SparkContext.setCheckpointDir`` in this application.
+3. the folder given to ``SparkContext.setCheckpointDir`` in this application;
+4. in local mode only (driver and executors on one machine), a fresh temporary
+   folder for this application.
 
-No machine-local temporary folder is ever chosen silently; with none of the three
+On a cluster a machine-local folder is never chosen; with none of the first three
 set, jobs that need durable storage raise.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.shiprisk.workDir"
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def _parent(path: str) -> str:
@@ -34,6 +38,11 @@ def work_root(spark: SparkSession) -> str:
     if checkpoint:
         # setCheckpointDir appends a per-application folder; keep data one level up.
         return _parent(checkpoint)
+    if spark.sparkContext.master.startswith("local"):
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="shiprisk-")
+        return _LOCAL_ROOTS[app]
     raise RuntimeError(
         "No shared work folder: set spark.shiprisk.workDir or spark.checkpoint.dir, "
         "or call SparkContext.setCheckpointDir, before running jobs that write durable data."
