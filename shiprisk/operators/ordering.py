@@ -79,6 +79,22 @@ def _cut(bucket_counts: list[tuple[int, int]], n: int) -> tuple[int, int]:
     return last + 1, 0
 
 
+def quantile_buckets(df: DataFrame, col: str, out_col: str, buckets: int) -> DataFrame:
+    """Add ``out_col``: an order-preserving bucket number from approximate quantiles of ``col``.
+
+    Only the ``buckets - 1`` cut points reach the driver; rows are bucketed by a
+    binary search in the JVM (``Bucketizer``).
+    """
+    cuts = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = sorted(set(df.approxQuantile(col, probs, 1 / (4 * buckets))))
+    if not cuts:
+        return df.withColumn(out_col, F.lit(0.0))
+    return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=col, outputCol=out_col,
+                      handleInvalid="keep").transform(df)
+
+
 def first_rows_by_hash(df: DataFrame, n: int, hash_col: str, tiebreak: Sequence[str],
                        shift: int = HASH_BUCKET_SHIFT) -> tuple[Column, DataFrame]:
     """Plan for taking the first ``n`` rows ordered by ``(hash_col, *tiebreak)``.
@@ -121,15 +137,7 @@ def row_index(df: DataFrame, order_by: str, index_col: str = "row_index",
     distinct = collapse(df).checkpoint(eager=True)
     k = distinct.count()
     parts = max(1, min(65_536, math.ceil(k / rows_per_bucket)))
-    key = F.col(order_by).cast("double")
-    if parts > 1:
-        probs = [i / parts for i in range(1, parts)]
-        cuts = sorted(set(distinct.select(key.alias("_k")).approxQuantile("_k", probs, 1 / (4 * parts))))
-        splits = [-math.inf, *cuts, math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_b", handleInvalid="keep").transform(
-            distinct.withColumn("_k", key)).drop("_k")
-    else:
-        bucketed = distinct.withColumn("_b", F.lit(0.0))
+    bucketed = quantile_buckets(distinct.withColumn("_k", F.col(order_by).cast("double")), "_k", "_b", parts).drop("_k")
     totals = sorted((r["_b"], r["_c"]) for r in
                     bucketed.groupBy("_b").agg(F.sum("_count").alias("_c")).collect())
     offsets, seen = [], 0
@@ -146,19 +154,19 @@ def row_index(df: DataFrame, order_by: str, index_col: str = "row_index",
 
 
 def prefix_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
-               buckets: int = 1024) -> DataFrame:
+               buckets: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over rows with a smaller ``order_col``.
 
     ``order_col`` must be numeric and distinct per row (aggregate first). The rows are
-    checkpointed, cut into approximate-quantile buckets, and summed within each bucket
-    by a window; bucket totals (a bounded table) supply the offsets.
+    checkpointed, cut into approximate-quantile buckets of about ``rows_per_bucket``
+    rows (unless ``buckets`` is given), and summed within each bucket by a window;
+    bucket totals (a bounded table) supply the offsets.
     """
     ensure_checkpoint_dir(df.sparkSession)
     rows = df.withColumn("_k", F.col(order_col).cast("double")).checkpoint(eager=True)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(rows.approxQuantile("_k", probs, 1 / (4 * buckets))))
-    bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_k", outputCol="_b",
-                          handleInvalid="keep").transform(rows).drop("_k")
+    if buckets is None:
+        buckets = max(1, min(65_536, math.ceil(rows.count() / rows_per_bucket)))
+    bucketed = quantile_buckets(rows, "_k", "_b", buckets).drop("_k")
     totals = sorted((r["_b"], r["_t"] or 0) for r in
                     bucketed.groupBy("_b").agg(F.sum(value_col).alias("_t")).collect())
     offsets, seen = [], 0

@@ -25,7 +25,7 @@ from shiprisk.operators import models as ml
 from shiprisk.operators.prepare import drop_incomplete, training_rows
 from shiprisk.operators.tuning import cross_validate
 from shiprisk.operators.sampling import assign_folds, oversample_minority, split_sides
-from shiprisk.operators.validate import conform_orders, domain_vocabulary, validate_orders
+from shiprisk.operators.validate import conform_orders, domain_vocabulary, reject_reason, validate_orders
 from shiprisk.session import work_path
 from shiprisk.sources.models import load_pipeline, load_search, save_pipeline, save_search
 from shiprisk.sources.tables import order_lines, read_table
@@ -269,10 +269,15 @@ def score_form_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = conform_orders(read_table(spark, tables_dir, "form_orders"), key=("request_id",))
     vocab = domain_vocabulary(read_table(spark, tables_dir, "order_domains"))
     checked = validate_orders(requests, vocab, SPEC)
-    valid = checked.where(F.col("valid"))
+    # A valid entry the model cannot encode (a category absent from its training rows)
+    # is rejected too, naming the fields the model does not know.
+    fitted = feat.vocabularies(model, SPEC)
+    unknown = reject_reason([(c, ~F.coalesce(F.col(c).isin(fitted[c]), F.lit(False))) for c in SPEC.categorical])
+    checked = checked.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), unknown))
+    valid = checked.where(F.col("reject_reason").isNull())
     scored = ml.score(model, valid, SPEC, keep=["request_id", "reject_reason"]).select(
         "request_id", "prediction", "reject_reason")
-    rejected = checked.where(~F.col("valid")).select(
+    rejected = checked.where(F.col("reject_reason").isNotNull()).select(
         "request_id", F.lit(None).cast("double").alias("prediction"), "reject_reason")
     out = scored.unionByName(rejected)
     return out.select("request_id", "prediction", risk_verdict("prediction").alias("verdict"), "reject_reason")

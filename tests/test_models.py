@@ -94,3 +94,13 @@ def test_small_search_saves_and_reloads(spark, tables, scratch):
     p1 = [r.probability for r in ml.score(ml.best_model(cv), test).orderBy("order_item_id").collect()]
     p2 = [r.probability for r in ml.score(ml.best_model(back), test).orderBy("order_item_id").collect()]
     assert p1 == p2
+
+
+def test_screen_features_candidates_and_importances(spark, tables):
+    rows = {r.feature: r.importance for r in training.screen_features(spark, tables).collect()}
+    assert sum(rows.values()) == pytest.approx(1.0, abs=1e-9) and min(rows.values()) >= 0
+    for left_out in ("late_delivery_risk", "days_for_shipping_real", "delivery_status", "order_status",
+                     "order_item_id", "customer_id", "product_card_id", "customer_email", "shipping_date",
+                     "customer_street"):
+        assert left_out not in rows
+    assert {"category_id", "department_id", "order_date", "shipping_mode", "type"} <= set(rows)
