@@ -5,8 +5,10 @@ two digits, a four-digit year and a two-digit minute. Anything else (ISO text,
 seconds, two-digit years, surrounding spaces, impossible dates, empty text) is not
 an order time and parses to NULL; parsing never fails the job.
 
+The exact shape is checked by a regular expression, and the calendar by Spark's
+own parser (``try_to_timestamp``), which runs inside whole-stage code generation.
 The wall-clock time is read as UTC whatever the session time zone is, and the
-month is taken from the text itself, so neither depends on session settings.
+month comes from the text itself.
 """
 
 from __future__ import annotations
@@ -15,24 +17,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ORDER_TIME_REGEX = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+ORDER_TIME_FORMAT = "M/d/yyyy H:mm"
 
 
-def _parts(text: Column) -> Column:
-    return F.split(text, "[/ :]")
+def _col(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def _session_time(text: Column) -> Column:
+    """The order time as a wall-clock time in the session zone, NULL when it is not one."""
+    return F.when(text.rlike(ORDER_TIME_REGEX), F.try_to_timestamp(text, F.lit(ORDER_TIME_FORMAT)))
 
 
 def parse_order_time(text: Column | str) -> Column:
-    """Timestamp of a month-first order time, or NULL when the text is not one."""
-    text = F.col(text) if isinstance(text, str) else text
-    p = _parts(text)
-    ts = F.try_make_timestamp(
-        p.getItem(2).cast("int"), p.getItem(0).cast("int"), p.getItem(1).cast("int"),
-        p.getItem(3).cast("int"), p.getItem(4).cast("int"), F.lit(0), F.lit("UTC"),
-    )
-    return F.when(text.rlike(ORDER_TIME_REGEX), ts)
+    """Timestamp of a month-first order time taken as UTC, or NULL when the text is not one."""
+    # Parsed in the session zone, then moved so that the same wall-clock time is read as UTC.
+    return F.from_utc_timestamp(_session_time(_col(text)), F.current_timezone())
 
 
 def order_month(text: Column | str) -> Column:
     """Month 1-12 of a month-first order time, NULL when the text does not parse."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(parse_order_time(text).isNotNull(), _parts(text).getItem(0).cast("int"))
+    text = _col(text)
+    return F.when(_session_time(text).isNotNull(), F.substring_index(text, "/", 1).cast("int"))

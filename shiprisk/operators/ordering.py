@@ -106,6 +106,13 @@ def first_rows_by_hash(df: DataFrame, n: int, hash_col: str, tiebreak: Sequence[
     bucket = F.shiftright(F.col(hash_col), shift)
     counts = [(r["_b"], r["_c"]) for r in
               df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c")).collect()]
+    return first_rows_from_counts(df, n, hash_col, tiebreak, counts, shift)
+
+
+def first_rows_from_counts(df: DataFrame, n: int, hash_col: str, tiebreak: Sequence[str],
+                           counts: list[tuple[int, int]], shift: int = HASH_BUCKET_SHIFT) -> tuple[Column, DataFrame]:
+    """``first_rows_by_hash`` with the per-bucket row counts already known."""
+    bucket = F.shiftright(F.col(hash_col), shift)
     cut_bucket, remaining = _cut(counts, n)
     whole = bucket < F.lit(cut_bucket)
     edge = collapse(df.where(bucket == F.lit(cut_bucket)))

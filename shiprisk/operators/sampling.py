@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.functions.hashing import DEFAULT_SEED, key_hash
-from shiprisk.operators.ordering import expand, first_rows, first_rows_by_hash
+from shiprisk.operators.ordering import HASH_BUCKET_SHIFT, expand, first_rows, first_rows_from_counts
 
 
 def train_test_split(df: DataFrame, key: str, test_percent: int = 20, seed: int = DEFAULT_SEED,
@@ -67,7 +67,14 @@ def oversample_minority(df: DataFrame, label: str, key: str, seed: int = DEFAULT
     by ``(h(sample), key)`` once more; majority rows appear once. Equal classes come
     back unchanged. Anything other than exactly two classes is an error.
     """
-    sizes = class_sizes(df, label)
+    hashed = df.withColumn("_h", key_hash("sample", key, seed))
+    # One aggregation gives both the class sizes and each class's hash-bucket counts
+    # (at most 2 x 65,536 rows).
+    cells = hashed.groupBy(F.col(label).alias("_y"), F.shiftright("_h", HASH_BUCKET_SHIFT).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_c")).collect()
+    sizes: dict = {}
+    for r in cells:
+        sizes[r["_y"]] = sizes.get(r["_y"], 0) + r["_c"]
     if None in sizes:
         raise ValueError("the label has NULL values")
     if len(sizes) != 2:
@@ -77,8 +84,9 @@ def oversample_minority(df: DataFrame, label: str, key: str, seed: int = DEFAULT
         return df
     repeats, remainder = divmod(big, m)
     majority = df.where(F.col(label) == F.lit(major))
-    minority = df.where(F.col(label) == F.lit(minor)).withColumn("_h", key_hash("sample", key, seed))
-    whole, edge = first_rows_by_hash(minority, remainder, "_h", [key])
+    minority = hashed.where(F.col(label) == F.lit(minor))
+    counts = [(r["_b"], r["_c"]) for r in cells if r["_y"] == minor]
+    whole, edge = first_rows_from_counts(minority, remainder, "_h", [key], counts)
     copies = minority.withColumn("_copies", F.lit(repeats) + F.when(whole, 1).otherwise(0))
     out = expand(copies.drop("_h"), "_copies")
     extra = expand(edge.drop("_h"), "_take")

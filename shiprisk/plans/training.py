@@ -10,6 +10,7 @@ rows that Spark computes in one pass; jobs that serve a model load it from there
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -50,9 +51,24 @@ def train_test(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     return oversample_minority(train, LABEL, KEY), test
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def sized(df: DataFrame, rows: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` in about ``rows / rows_per_partition`` partitions (at least one).
+
+    Iterative learners run one job per step; partitions sized by rows keep every task
+    worth scheduling, while large inputs still spread over the whole cluster.
+    """
+    rows = df.count() if rows is None else rows
+    parts = max(1, math.ceil(rows / rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(parts) if parts < current else df.repartition(parts)
+
+
 def fit_on_train(spark: SparkSession, tables_dir: str, classifier) -> tuple[PipelineModel, DataFrame]:
     train, test = train_test(spark, tables_dir)
-    train = train.persist()
+    train = sized(train).persist()
     try:
         model = ml.fit_pipeline(train, classifier, SPEC)
     finally:
@@ -234,7 +250,7 @@ def save_tuned_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three baselines and two tuned models compared on the held-out orders; searches saved."""
     train, test = train_test(spark, tables_dir)
-    train = train.persist()
+    train = sized(train).persist()
     try:
         baselines = {
             "random_forest": ml.fit_pipeline(train, ml.random_forest(SPEC), SPEC),
