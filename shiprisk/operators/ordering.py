@@ -29,34 +29,49 @@ EXPAND_CHUNK = 1 << 16  # rows generated per chunk when expanding counts
 ROWS_PER_BUCKET = 500_000  # target distinct rows per bucket when numbering
 
 
+def _spread(chunks: DataFrame) -> DataFrame:
+    """Spread chunk descriptors of large counts over the cluster's task slots.
+
+    The partition count is explicit, so adaptive execution keeps it although the
+    descriptors themselves are tiny.
+    """
+    return chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism, "_chunk")
+
+
 def expand(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """Emit each row ``count_col`` times (0 drops it), in chunks of at most ``chunk`` rows.
+    """Emit each row ``count_col`` times (0 drops it).
 
-    Chunks are generated first and spread over tasks, so one huge count does not
-    make one task generate all of its copies.
+    Rows with at most ``chunk`` copies expand in place. Larger counts are cut into
+    chunks of at most ``chunk`` copies that are spread over tasks first, so one huge
+    count does not make one task generate all of its copies.
     """
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col).cast("long")
-    chunks = df.where(n > 0).select(
+    small = df.where((n > 0) & (n <= chunk)).select(
+        *cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_r")).drop("_r")
+    chunks = df.where(n > chunk).select(
         *cols, n.alias("_n"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk).cast("long") - 1)).alias("_chunk"),
-    )
+        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk).cast("long") - 1)).alias("_chunk"))
     size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk)
-    return chunks.select(*cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_r")).drop("_r")
+    large = _spread(chunks).select(*cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_r")).drop("_r")
+    return small.unionByName(large)
 
 
 def expand_numbered(df: DataFrame, start_col: str, count_col: str, index_col: str,
                     chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """Emit each row ``count`` times numbered ``start .. start + count - 1``."""
+    """Emit each row ``count`` times numbered ``start .. start + count - 1`` (large counts spread as in ``expand``)."""
     cols = [c for c in df.columns if c not in (start_col, count_col)]
     n = F.col(count_col).cast("long")
-    chunks = df.where(n > 0).select(
-        *cols, F.col(start_col).cast("long").alias("_s"), n.alias("_n"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk).cast("long") - 1)).alias("_chunk"),
-    )
+    start = F.col(start_col).cast("long")
+    small = df.where((n > 0) & (n <= chunk)).select(
+        F.explode(F.sequence(start, start + n - 1)).alias(index_col), *cols)
+    chunks = df.where(n > chunk).select(
+        *cols, start.alias("_s"), n.alias("_n"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk).cast("long") - 1)).alias("_chunk"))
     lo = F.col("_s") + F.col("_chunk") * chunk
     hi = F.least(lo + chunk, F.col("_s") + F.col("_n")) - 1
-    return chunks.select(F.explode(F.sequence(lo, hi)).alias(index_col), *cols)
+    large = _spread(chunks).select(F.explode(F.sequence(lo, hi)).alias(index_col), *cols)
+    return small.unionByName(large)
 
 
 def collapse(df: DataFrame, count_col: str = "_count") -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiprisk.operators import sampling
 from shiprisk.operators.ordering import prefix_sum, row_index
@@ -101,3 +102,13 @@ def test_prefix_sum_matches_brute_force(spark):
     got = {r.s: r.below for r in prefix_sum(df, "s", "v", "below", buckets=16).collect()}
     for s, _ in rows:
         assert got[s] == sum(v for t, v in rows if t < s)
+
+
+def test_expand_spreads_large_counts(spark):
+    from shiprisk.operators.ordering import expand, expand_numbered
+    df = spark.createDataFrame([(1, 0), (2, 3), (3, 10), (4, 25)], "k long, c long")
+    got = Counter(r.k for r in expand(df, "c", chunk=4).collect())
+    assert got == {2: 3, 3: 10, 4: 25}
+    numbered = expand_numbered(df.withColumn("s", F.col("k") * 100), "s", "c", "i", chunk=4).collect()
+    assert sorted((r.k, r.i) for r in numbered) == sorted(
+        (k, k * 100 + j) for k, c in [(2, 3), (3, 10), (4, 25)] for j in range(c))
