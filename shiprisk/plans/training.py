@@ -13,6 +13,7 @@ import hashlib
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from shiprisk.spec import DEFAULT_SPEC, FeatureSpec
 
 SPEC = DEFAULT_SPEC
 KEY, LABEL = SPEC.key, SPEC.label
-STORE_VERSION = "v1"
+STORE_VERSION = "v2"
 SCORE_COLUMNS = (KEY, LABEL, "probability", "prediction")
 FOREST_PARAMS = {"numTrees": "num_trees", "maxDepth": "max_depth", "maxBins": "max_bins"}
 BOOSTED_PARAMS = {"maxDepth": "max_depth", "maxBins": "max_bins", "maxIter": "max_iter", "stepSize": "step_size"}
@@ -55,20 +56,26 @@ ROWS_PER_PARTITION = 100_000
 
 
 def sized(df: DataFrame, rows: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` in about ``rows / rows_per_partition`` partitions (at least one).
+    """``df`` in about ``rows / rows_per_partition`` partitions, at least one and at most four per core.
 
     Iterative learners run one job per step; partitions sized by rows keep every task
     worth scheduling, while large inputs still spread over the whole cluster.
     """
     rows = df.count() if rows is None else rows
-    parts = max(1, math.ceil(rows / rows_per_partition))
+    cap = 4 * df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cap, math.ceil(rows / rows_per_partition)))
     current = df.rdd.getNumPartitions()
     return df.coalesce(parts) if parts < current else df.repartition(parts)
 
 
+def rows_per_partition(classifier) -> int:
+    """Forests are CPU-bound per tree level and gain from smaller partitions; others are step-bound."""
+    return ROWS_PER_PARTITION // 4 if isinstance(classifier, RandomForestClassifier) else ROWS_PER_PARTITION
+
+
 def fit_on_train(spark: SparkSession, tables_dir: str, classifier) -> tuple[PipelineModel, DataFrame]:
     train, test = train_test(spark, tables_dir)
-    train = sized(train).persist()
+    train = sized(train, rows_per_partition=rows_per_partition(classifier)).persist()
     try:
         model = ml.fit_pipeline(train, classifier, SPEC)
     finally:
@@ -187,7 +194,10 @@ def tuned_search(spark: SparkSession, tables_dir: str, kind: str, refit: bool =
     and saved there.
     """
     train, test = train_test(spark, tables_dir)
-    path = store_path(spark, model_rows(spark, tables_dir), f"tuned_{kind}")
+    grid = ml.FOREST_GRID if kind == "forest" else ml.BOOSTED_GRID
+    # The store key covers the training rows, the grid and the search settings.
+    settings = hashlib.sha1(repr((kind, sorted(grid.items()), ml.SEED, 5)).encode()).hexdigest()[:8]
+    path = store_path(spark, model_rows(spark, tables_dir), f"tuned_{kind}_{settings}")
     if not refit:
         try:
             return load_search(path), test
@@ -310,21 +320,24 @@ MAX_SCREEN_CARDINALITY = 100
 def screen_candidates(raw: DataFrame) -> tuple[list[str], list[str]]:
     """(numeric, categorical) candidate columns for screening; ``order_date`` enters as its month.
 
-    String columns with more than 100 distinct values are left out. Cardinality is
-    first estimated with a sketch in one pass; only columns near the cut are counted
-    exactly.
+    String columns with more than 100 distinct values are left out. Distinct values
+    are counted exactly in one pass: every candidate string column is stacked into
+    ``(column, value)`` pairs, which partial aggregation reduces to distinct pairs
+    before the shuffle; only one count per column reaches the driver.
     """
     cols = [c for c in raw.columns if c not in SCREEN_EXCLUDED
             and not (c.endswith("_id") and c not in SCREEN_KEPT_IDS) and c != "order_date"]
     types = dict(raw.dtypes)
     strings = [c for c in cols if types[c] == "string"]
     numeric = [c for c in cols if types[c] != "string"] + ["order_date"]
-    approx = raw.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in strings]).first().asDict() if strings else {}
-    clear = {c for c, n in approx.items() if n <= MAX_SCREEN_CARDINALITY * 0.8}
-    border = [c for c, n in approx.items() if MAX_SCREEN_CARDINALITY * 0.8 < n <= MAX_SCREEN_CARDINALITY * 1.25]
-    exact = raw.agg(*[F.count_distinct(c).alias(c) for c in border]).first().asDict() if border else {}
-    keep = clear | {c for c, n in exact.items() if n <= MAX_SCREEN_CARDINALITY}
-    return numeric, [c for c in strings if c in keep]
+    if not strings:
+        return numeric, []
+    pairs = raw.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in strings
+    ])).alias("p")).select("p.column_name", "p.value").where(F.col("value").isNotNull())
+    counts = {r["column_name"]: r["n"] for r in
+              pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return numeric, [c for c in strings if counts.get(c, 0) <= MAX_SCREEN_CARDINALITY]
 
 
 def screen_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +347,7 @@ def screen_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The order time enters as its month, under the column's own name.
     rows = raw.withColumn("order_date", order_month("order_date")).select(*numeric, *categorical, LABEL)
     spec = FeatureSpec(numeric=tuple(numeric), categorical=tuple(categorical), label=LABEL)
-    complete = drop_incomplete(rows, spec).persist()
+    complete = sized(drop_incomplete(rows, spec), rows_per_partition=ROWS_PER_PARTITION // 4).persist()
     try:
         model = ml.fit_pipeline(complete, ml.random_forest(spec), spec)
     finally:
