@@ -6,7 +6,7 @@ tunes classifiers with Spark ML, and scores orders in batch or as a stream.
 
 Layout:
 
-* ``spec``        column names, schemas, the feature contract and vocabularies.
+* ``spec``        column names, schemas, the feature layout and vocabularies.
 * ``functions``   column expressions (date parsing, key hashing, JSON wire format).
 * ``sources``     table, CSV and model readers and writers.
 * ``operators``   DataFrame-to-DataFrame building blocks.

@@ -234,7 +234,7 @@ EXTRACT_ORDER_MONTH_SQL = f"SELECT order_item_id, {MONTH_SQL} AS order_month FRO
 
 
 def conform_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hand-entered requests renamed and cast to the seven-field order contract."""
+    """Hand-entered requests renamed and cast to the seven-field order schema."""
     from shiprisk.operators.validate import conform_orders as conform
     return conform(read_table(spark, tables_dir, "form_orders"), key=("request_id",))
 

@@ -216,16 +216,24 @@ def _test_auc(model: PipelineModel, test: DataFrame) -> float | None:
 
 
 def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best forest of the grid by 5-fold mean AUC, and its refit's AUC on the test rows."""
-    cv_model, test = tuned_search(spark, tables_dir, "forest")
+    """Best forest of the grid by 5-fold mean AUC, and its refit's AUC on the test rows.
+
+    Always runs the whole search (every candidate on every fold) and refreshes the
+    model store with it.
+    """
+    cv_model, test = tuned_search(spark, tables_dir, "forest", refit=True)
     best = next(r for r in ml.search_report(cv_model, FOREST_PARAMS) if r[-1])
     row = (*[int(v) for v in best[:3]], best[3], _test_auc(ml.best_model(cv_model), test))
     return spark.createDataFrame([row], "num_trees int, max_depth int, max_bins int, mean_auc double, test_auc double")
 
 
 def tune_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best boosted-tree model of the grid by 5-fold mean AUC, and its refit's AUC on the test rows."""
-    cv_model, test = tuned_search(spark, tables_dir, "boosted")
+    """Best boosted-tree model of the grid by 5-fold mean AUC, and its refit's AUC on the test rows.
+
+    Always runs the whole search (every candidate on every fold) and refreshes the
+    model store with it.
+    """
+    cv_model, test = tuned_search(spark, tables_dir, "boosted", refit=True)
     best = next(r for r in ml.search_report(cv_model, BOOSTED_PARAMS) if r[-1])
     row = (int(best[0]), int(best[1]), int(best[2]), float(best[3]), best[4],
            _test_auc(ml.best_model(cv_model), test))

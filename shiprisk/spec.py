@@ -1,4 +1,4 @@
-"""Column names, declared schemas and the feature contract of the order data."""
+"""Column names, declared schemas and the feature layout of the order data."""
 
 from __future__ import annotations
 
