@@ -80,13 +80,16 @@ def column_roles(spark: SparkSession, df: DataFrame, label: str | None, include_
 
 
 def profile_columns(spark: SparkSession, df: DataFrame, label: str | None) -> DataFrame:
-    """Position, type, role and NULL count of every column, from a single scan."""
-    roles = column_roles(spark, df, label, include_label=True)
-    counts = null_profile(df)
-    stacked = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("null_count")) for c in df.columns
-    ])).alias("kv")).select("kv.column_name", "kv.null_count")
-    # Both sides hold one row per column: a bounded, broadcast join.
-    return roles.join(F.broadcast(stacked), "column_name").select(
-        "position", "column_name", "dtype", "role", "null_count"
-    )
+    """Position, type, role and NULL count of every column, from a single scan.
+
+    Names, types and roles come from the schema and enter the plan as literals
+    around the one-row NULL count aggregate: no join and no second pass.
+    """
+    cells = [
+        F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("dtype"), F.lit(_role(f.name, f.dataType, label)).alias("role"),
+                 F.col(f"`{f.name}`").alias("null_count"))
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return null_profile(df).select(F.explode(F.array(*cells)).alias("c")).select(
+        "c.position", "c.column_name", "c.dtype", "c.role", "c.null_count")

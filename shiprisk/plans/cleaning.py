@@ -14,7 +14,7 @@ from shiprisk.functions import dates
 from shiprisk.operators import filters, profile
 from shiprisk.operators.prepare import training_rows, with_order_month
 from shiprisk.sources.tables import order_lines, read_table
-from shiprisk.spec import DOMAIN_FIELDS, SPARSE_SENSITIVE_COLUMNS
+from shiprisk.spec import DOMAIN_FIELDS, ORDER_LINE_COLUMNS, SPARSE_SENSITIVE_COLUMNS
 
 # DuckDB form of the order-month rule, shared by the reference SQL below.
 MONTH_SQL = (
@@ -157,6 +157,23 @@ def profile_raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_columns(spark, order_lines(spark, tables_dir), "late_delivery_risk")
 
 
+def _sql_role(name: str, dtype) -> str:
+    if name == "late_delivery_risk":
+        return "label"
+    return "categorical" if dtype.simpleString() == "string" else "numeric"
+
+
+COLUMN_ROLES_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i}, '{n}', '{t.simpleString()}', '{_sql_role(n, t)}')" for i, (n, t, _) in enumerate(ORDER_LINE_COLUMNS)
+    if n != "late_delivery_risk") + ") t(position, column_name, dtype, role)"
+NULL_PROFILE_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {n} IS NULL) AS {n}" for n, _, _ in ORDER_LINE_COLUMNS) + " FROM order_lines"
+PROFILE_RAW_ORDERS_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS position, '{n}' AS column_name, '{t.simpleString()}' AS dtype, '{_sql_role(n, t)}' AS role, "
+    f"count(*) FILTER (WHERE {n} IS NULL) AS null_count FROM order_lines"
+    for i, (n, t, _) in enumerate(ORDER_LINE_COLUMNS))
+
+
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All order lines, and those still marked exactly CANCELED."""
     return profile.row_count(order_lines(spark, tables_dir),

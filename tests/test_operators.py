@@ -79,3 +79,10 @@ def test_csv_round_trip_keeps_spaces_and_nulls(spark, scratch):
     back = read_csv_as(spark, path, df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     assert back.where(F.col("s") == "").count() == 1 and back.where(F.col("r").isNull()).count() == 1
+
+
+def test_profile_columns_counts_nulls_per_column(spark):
+    df = spark.createDataFrame([(1, None, 0), (None, "x", 1), (None, "", 1)], "a bigint, b string, label int")
+    rows = [tuple(r) for r in profile.profile_columns(spark, df, "label").collect()]
+    assert rows == [(0, "a", "bigint", "numeric", 2), (1, "b", "string", "categorical", 1),
+                    (2, "label", "int", "label", 0)]
