@@ -26,6 +26,7 @@ from shiprisk.operators import metrics
 from shiprisk.operators import models as ml
 from shiprisk.operators.prepare import drop_incomplete, training_rows
 from shiprisk.operators.tuning import cross_validate
+from shiprisk.plans.sampling import KEYED_TRAINING_ROWS_SQL
 from shiprisk.operators.sampling import assign_folds, oversample_minority, split_sides
 from shiprisk.operators.validate import conform_orders, domain_vocabulary, reject_reason, validate_orders
 from shiprisk.session import work_path
@@ -95,6 +96,48 @@ def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.index_categories(training_rows(order_lines(spark, tables_dir)), list(SPEC.categorical))
 
 
+_STACKED_CATEGORIES_SQL = """
+SELECT order_item_id, 'type' AS column_name, type AS value FROM t
+UNION ALL SELECT order_item_id, 'customer_segment', customer_segment FROM t
+UNION ALL SELECT order_item_id, 'order_region', order_region FROM t
+"""
+INDEX_CATEGORIES_SQL = f"""
+WITH t AS ({KEYED_TRAINING_ROWS_SQL}),
+c AS (SELECT column_name, value, count(*) AS n FROM ({_STACKED_CATEGORIES_SQL}) WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, value, n,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) - 1 AS INTEGER) AS category_index
+FROM c
+"""
+ONE_HOT_ENCODE_SQL = f"""
+WITH t AS ({KEYED_TRAINING_ROWS_SQL}),
+i AS ({INDEX_CATEGORIES_SQL}),
+k AS (SELECT column_name, CAST(count(*) - 1 AS INTEGER) AS width FROM i GROUP BY 1)
+SELECT s.order_item_id, s.column_name,
+       CASE WHEN i.category_index < k.width THEN i.category_index END AS slot, k.width
+FROM ({_STACKED_CATEGORIES_SQL}) s JOIN i USING (column_name, value) JOIN k USING (column_name)
+"""
+ASSEMBLE_FEATURES_SQL = f"""
+WITH t AS ({KEYED_TRAINING_ROWS_SQL}),
+o AS ({ONE_HOT_ENCODE_SQL}),
+v AS (SELECT order_item_id, column_name,
+             list_transform(range(width), lambda j: CASE WHEN j = slot THEN 1.0 ELSE 0.0 END) AS block,
+             row_number() OVER (PARTITION BY order_item_id, column_name) AS copy
+      FROM o),
+r AS (SELECT order_item_id, days_for_shipment_scheduled, category_id, order_item_quantity, order_month, type,
+             row_number() OVER (PARTITION BY order_item_id) AS copy
+      FROM t WHERE type IS NOT NULL AND days_for_shipment_scheduled IS NOT NULL AND category_id IS NOT NULL
+        AND customer_segment IS NOT NULL AND order_item_quantity IS NOT NULL AND order_region IS NOT NULL
+        AND order_month IS NOT NULL)
+SELECT r.order_item_id,
+       list_concat([r.days_for_shipment_scheduled::DOUBLE, r.category_id::DOUBLE, r.order_item_quantity::DOUBLE,
+                    r.order_month::DOUBLE], a.block, b.block, c.block) AS features
+FROM r
+JOIN v a ON a.order_item_id = r.order_item_id AND a.copy = r.copy AND a.column_name = 'type'
+JOIN v b ON b.order_item_id = r.order_item_id AND b.copy = r.copy AND b.column_name = 'customer_segment'
+JOIN v c ON c.order_item_id = r.order_item_id AND c.copy = r.copy AND c.column_name = 'order_region'
+"""
+
+
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per row and categorical column: the one-hot slot set (NULL for the last-ranked category) and block width."""
     rows = training_rows(order_lines(spark, tables_dir), with_key=True)
