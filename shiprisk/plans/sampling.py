@@ -105,7 +105,7 @@ def oversample_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.oversample_minority(rows, LABEL, KEY)
 
 
-def _oversample_sql(source: str) -> str:
+def oversample_sql(source: str) -> str:
     return f"""
 WITH t AS ({source}),
 c AS (SELECT late_delivery_risk AS y, count(*) AS n FROM t GROUP BY 1),
@@ -118,7 +118,7 @@ UNION ALL SELECT order_item_id, late_delivery_risk FROM mi, mm WHERE rn <= big %
 """
 
 
-OVERSAMPLE_MINORITY_SQL = _oversample_sql(f"SELECT order_item_id, late_delivery_risk FROM ({KEYED_TRAINING_ROWS_SQL})")
+OVERSAMPLE_MINORITY_SQL = oversample_sql(f"SELECT order_item_id, late_delivery_risk FROM ({KEYED_TRAINING_ROWS_SQL})")
 
 
 def balance_training_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,6 +130,6 @@ def balance_training_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 BALANCE_TRAINING_SPLIT_SQL = f"""
 WITH s AS (SELECT order_item_id, late_delivery_risk,
              {hash_sql('split', 'order_item_id')} % 100 >= 80 AS is_test FROM ({KEYED_TRAINING_ROWS_SQL}))
-SELECT order_item_id, late_delivery_risk, 'train' AS split FROM ({_oversample_sql("SELECT order_item_id, late_delivery_risk FROM s WHERE NOT is_test")})
+SELECT order_item_id, late_delivery_risk, 'train' AS split FROM ({oversample_sql("SELECT order_item_id, late_delivery_risk FROM s WHERE NOT is_test")})
 UNION ALL SELECT order_item_id, late_delivery_risk, 'test' FROM s WHERE is_test
 """

@@ -26,7 +26,8 @@ from shiprisk.operators import metrics
 from shiprisk.operators import models as ml
 from shiprisk.operators.prepare import drop_incomplete, training_rows
 from shiprisk.operators.tuning import cross_validate
-from shiprisk.plans.sampling import KEYED_TRAINING_ROWS_SQL
+from shiprisk.functions.hashing import hash_sql
+from shiprisk.plans.sampling import KEYED_TRAINING_ROWS_SQL, oversample_sql
 from shiprisk.operators.sampling import assign_folds, oversample_minority, split_sides
 from shiprisk.operators.validate import conform_orders, domain_vocabulary, reject_reason, validate_orders
 from shiprisk.session import work_path
@@ -168,6 +169,27 @@ def _encoding_from_all_rows(rows: DataFrame) -> PipelineModel:
     return PipelineModel(stages=[indexer, encoder, stages[2]])
 
 
+FIT_SCORING_MODEL_SQL = f"""
+WITH c AS (SELECT * FROM ({KEYED_TRAINING_ROWS_SQL}) WHERE type IS NOT NULL AND days_for_shipment_scheduled IS NOT NULL
+             AND category_id IS NOT NULL AND customer_segment IS NOT NULL AND order_item_quantity IS NOT NULL
+             AND order_region IS NOT NULL AND order_month IS NOT NULL),
+b AS ({oversample_sql(f"SELECT order_item_id, late_delivery_risk FROM c WHERE {hash_sql('split', 'order_item_id')} % 100 < 80")}),
+f AS (SELECT DISTINCT order_item_id, type, customer_segment, order_region FROM c),
+t AS (SELECT f.* FROM b JOIN f USING (order_item_id)),
+n AS (SELECT column_name, value, count(*) AS n FROM ({_STACKED_CATEGORIES_SQL}) GROUP BY 1, 2),
+r AS (SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) - 1 AS idx,
+             count(*) OVER (PARTITION BY column_name) AS k FROM n),
+w AS (SELECT DISTINCT column_name, k - 1 AS width,
+             CASE column_name WHEN 'type' THEN 0 WHEN 'customer_segment' THEN 1 ELSE 2 END AS ord FROM r),
+o AS (SELECT column_name, 4 + coalesce(sum(width) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+             AS start FROM w)
+SELECT CAST(i AS INTEGER) AS slot, col AS source_column, CAST(NULL AS VARCHAR) AS category
+FROM (VALUES (0, 'days_for_shipment_scheduled'), (1, 'category_id'), (2, 'order_item_quantity'), (3, 'order_month')) v(i, col)
+UNION ALL
+SELECT CAST(o.start + r.idx AS INTEGER), r.column_name, r.value FROM r JOIN o USING (column_name) WHERE r.idx < r.k - 1
+"""
+
+
 def fit_scoring_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted slot layout of a forest scoring unit fitted on balanced training rows only."""
     model, _ = fit_on_train(spark, tables_dir, ml.random_forest(SPEC))
