@@ -17,7 +17,7 @@ from pyspark.ml.tuning import CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.operators.features import feature_stages, known_categories, slot_rows
+from shiprisk.operators.features import feature_stages, known_categories, slot_rows, vocabularies
 from shiprisk.spec import DEFAULT_SPEC, FeatureSpec
 
 SEED = 42
@@ -66,20 +66,24 @@ def score(model: PipelineModel, df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
           keep: Sequence[str] | None = None) -> DataFrame:
     """Append ``raw_score``, ``probability`` (class 1) and ``prediction`` (1.0 when probability > 0.5).
 
-    Rows with a category the model never saw cannot be encoded; they are not sent
-    through the model and get NULL for all three. Input columns are unchanged.
+    Rows with a category the model never saw cannot be encoded: such a category is
+    replaced by a known one for the pass through the model, and the row's three
+    scores are NULL. One pass over the input; its columns come back unchanged.
     """
     keep = list(keep if keep is not None else df.columns)
+    vocab = vocabularies(model, spec)
     known = known_categories(df, model, spec)
-    flagged = df.withColumn("_known", known)
-    scored = model.transform(flagged.where(F.col("_known")).drop("_known"))
-    p = vector_to_array(F.col("probability")).getItem(1)
-    out = scored.select(*keep, vector_to_array(F.col("rawPrediction")).getItem(1).alias("raw_score"),
-                        p.alias("probability"), F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"))
-    unknown = flagged.where(~F.col("_known")).select(
-        *keep, F.lit(None).cast("double").alias("raw_score"), F.lit(None).cast("double").alias("probability"),
-        F.lit(None).cast("double").alias("prediction"))
-    return out.unionByName(unknown)
+    originals = {c: f"_orig_{c}" for c in keep}
+    prepared = df.select(*[F.col(c).alias(a) for c, a in originals.items()],
+                         *[F.col(c) for c in spec.inputs if c not in spec.categorical],
+                         *[F.when(F.col(c).isin(vocab[c]), F.col(c)).otherwise(F.lit(vocab[c][0])).alias(c)
+                           for c in spec.categorical],
+                         known.alias("_known"))
+    scored = model.transform(prepared)
+    p = F.when(F.col("_known"), vector_to_array(F.col("probability")).getItem(1))
+    raw = F.when(F.col("_known"), vector_to_array(F.col("rawPrediction")).getItem(1))
+    return scored.select(*[F.col(a).alias(c) for c, a in originals.items()], raw.alias("raw_score"),
+                         p.alias("probability"), F.when(p.isNotNull(), F.when(p > 0.5, 1.0).otherwise(0.0)).alias("prediction"))
 
 
 def classifier_of(model: PipelineModel):
