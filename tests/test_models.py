@@ -104,3 +104,8 @@ def test_screen_features_candidates_and_importances(spark, tables):
                      "customer_street"):
         assert left_out not in rows
     assert {"category_id", "department_id", "order_date", "shipping_mode", "type"} <= set(rows)
+
+
+def test_saved_model_reloads_with_identical_probabilities(spark, tables):
+    rows = training.save_fitted_model(spark, tables).collect()
+    assert rows and all(r.probability == r.reloaded_probability for r in rows)
