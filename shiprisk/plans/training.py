@@ -48,12 +48,17 @@ def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_incomplete(training_rows(order_lines(spark, tables_dir), with_key=True), SPEC)
 
 
-def train_test(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(balanced training rows, test rows): split first, balance the training side only."""
-    train, test = split_sides(model_rows(spark, tables_dir), KEY)
+def balanced_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(balanced training rows, test rows) of keyed model rows: split first, balance the training side only."""
+    train, test = split_sides(rows, KEY)
     return oversample_minority(train, LABEL, KEY), test
 
 
+def train_test(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(balanced training rows, test rows) of the order lines in ``tables_dir``."""
+    return balanced_split(model_rows(spark, tables_dir))
+
+
 ROWS_PER_PARTITION = 100_000
 
 
@@ -76,12 +81,21 @@ def rows_per_partition(classifier) -> int:
 
 
 def fit_on_train(spark: SparkSession, tables_dir: str, classifier) -> tuple[PipelineModel, DataFrame]:
-    train, test = train_test(spark, tables_dir)
-    train = sized(train, rows_per_partition=rows_per_partition(classifier)).persist()
+    """Fit encoding and ``classifier`` on the balanced training rows; return the model and the test rows.
+
+    The narrow modelling table is cached while the split, the balancing counts and
+    the fit read it several times, then released.
+    """
+    rows = model_rows(spark, tables_dir).persist()
     try:
-        model = ml.fit_pipeline(train, classifier, SPEC)
+        train, test = balanced_split(rows)
+        train = sized(train, rows_per_partition=rows_per_partition(classifier)).persist()
+        try:
+            model = ml.fit_pipeline(train, classifier, SPEC)
+        finally:
+            train.unpersist()
     finally:
-        train.unpersist()
+        rows.unpersist()
     return model, test
 
 
@@ -332,16 +346,20 @@ def save_tuned_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three baselines and two tuned models compared on the held-out orders; searches saved."""
-    train, test = train_test(spark, tables_dir)
-    train = sized(train).persist()
+    rows = model_rows(spark, tables_dir).persist()
     try:
-        baselines = {
-            "random_forest": ml.fit_pipeline(train, ml.random_forest(SPEC), SPEC),
-            "logistic_regression": ml.fit_pipeline(train, ml.logistic(SPEC), SPEC),
-            "boosted_trees": ml.fit_pipeline(train, ml.boosted_trees(SPEC), SPEC),
-        }
+        train, test = balanced_split(rows)
+        train = sized(train).persist()
+        try:
+            baselines = {
+                "random_forest": ml.fit_pipeline(train, ml.random_forest(SPEC), SPEC),
+                "logistic_regression": ml.fit_pipeline(train, ml.logistic(SPEC), SPEC),
+                "boosted_trees": ml.fit_pipeline(train, ml.boosted_trees(SPEC), SPEC),
+            }
+        finally:
+            train.unpersist()
     finally:
-        train.unpersist()
+        rows.unpersist()
     forest, _ = tuned_search(spark, tables_dir, "forest")
     boosted, _ = tuned_search(spark, tables_dir, "boosted")
     models = {**baselines, "tuned_random_forest": ml.best_model(forest), "tuned_boosted_trees": ml.best_model(boosted)}
