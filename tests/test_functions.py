@@ -58,6 +58,8 @@ LINES = [
     'not json at all',
     '{"Type": "CASH", "Days for shipm',
     '',
+    '{"Type": "CASH", "Category Id": 4} and more',
+    '{"Type": "CASH", "Category Id": 4} \t',
 ]
 
 
@@ -74,6 +76,8 @@ def test_decode_edge_cases(spark):
     for i in (7, 8):
         assert rows[i].corrupt and all(getattr(rows[i], c) is None for c in ORDER_FIELD_NAMES)
     assert not rows[9].corrupt and all(getattr(rows[9], c) is None for c in ORDER_FIELD_NAMES)
+    assert rows[10].corrupt and all(getattr(rows[10], c) is None for c in ORDER_FIELD_NAMES)
+    assert not rows[11].corrupt and rows[11].category_id == 4
 
 
 def test_encode_then_decode_round_trip(spark):
