@@ -32,6 +32,8 @@ from shiprisk.session import fresh_path
 
 MAGIC = b"TOKZ"
 END_ID = 1
+#: Stands for a missing document id.
+NO_ID = -(2**63)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -86,16 +88,20 @@ class TokenFile:
         return np.frombuffer(self.unpacker.decompress(self.source.read(int(self.offsets[k + 1] - self.offsets[k]))), "<u4")
 
 
-def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian uint32, ``end_id`` last) of each document."""
+def tokenized(documents: DataFrame, tokenizer_file: str, cuts: tuple[int, ...] = (), end_id: int = END_ID) -> DataFrame:
+    """``part, doc_id, ids`` of each document: little-endian uint32 ids, ``end_id`` last.
+
+    ``part`` is the number of ``cuts`` below the id. A NULL id becomes -2^63.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_file)
-        for part, ids, bounds in tokenizer.encode_batches(batches, end_id):
+        for texts, ids, bounds in word_tokenizer(tokenizer_file).encode_batches(batches, end_id):
             body = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(body, pa.binary())], names=["doc_id", "ids"])
+            keys = texts["doc_id"].cast(pa.int64()).fill_null(NO_ID)
+            part = np.searchsorted(np.array(cuts, np.int64), keys.to_numpy(), "left")
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), keys, pa.array(body, pa.binary())], names=["part", "doc_id", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(encode, "part bigint, doc_id bigint, ids binary")
 
 
 def write_files(documents: DataFrame, folder: str, tokenizer_file: str, docs_per_file: int = 20_000, sample: int = 2_000) -> tuple[DataFrame, bytes]:
@@ -110,18 +116,10 @@ def write_files(documents: DataFrame, folder: str, tokenizer_file: str, docs_per
     ids = documents.select("doc_id")
     n = ids.count()
     cuts = ids.approxQuantile("doc_id", [k * docs_per_file / n for k in range(1, -(-n // docs_per_file))], 0.1 * docs_per_file / max(n, docs_per_file)) if n > docs_per_file else []
-    cuts = sorted({int(c) for c in cuts})
+    cuts = tuple(sorted({int(c) for c in cuts}))
     picked = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(n, 1))) < sample)
     serialized = [bytes(r.ids)[:4096] for r in tokenized(picked, tokenizer_file).select(F.substring("ids", 1, 4096).alias("ids")).toLocalIterator()]
     dictionary = train_dictionary(serialized)
-    lowest = -(2**63)
-
-    def part_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["doc_id"].fill_null(lowest)
-            part = np.searchsorted(np.array(cuts, np.int64), keys.to_numpy(), "left")
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), keys, batch["ids"]], names=["part", "doc_id", "ids"])
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(folder)
         system.create_dir(root, recursive=True)
@@ -140,8 +138,7 @@ def write_files(documents: DataFrame, folder: str, tokenizer_file: str, docs_per
         rows = [{"part": p, "path": path, "docs": len(w.index), "tokens": sum(x[1] for x in w.index)} for p, path, w in made]
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("part", pa.int64()), ("path", pa.string()), ("docs", pa.int64()), ("tokens", pa.int64())]))
 
-    rows = tokenized(documents, tokenizer_file).mapInArrow(part_of, "part bigint, doc_id bigint, ids binary")
-    files = rows.repartition(len(cuts) + 1, "part").sortWithinPartitions("part", "doc_id").mapInArrow(write, "part bigint, path string, docs bigint, tokens bigint")
+    files = tokenized(documents, tokenizer_file, cuts).repartition(len(cuts) + 1, "part").sortWithinPartitions("part", "doc_id").mapInArrow(write, "part bigint, path string, docs bigint, tokens bigint")
     return written(files, "token-file-list"), dictionary
 
 
@@ -159,7 +156,7 @@ def read_files(files: DataFrame, folder: str, dictionary: bytes) -> DataFrame:
                     file = TokenFile(source, dictionary)
                     sums = [zlib.crc32(file.ids(k)) for k in range(len(file.counts))]
                 start = row["first"] + np.cumsum(file.counts) - file.counts
-                ids = pa.array(file.doc_ids, mask=file.doc_ids == -(2**63))
+                ids = pa.array(file.doc_ids, mask=file.doc_ids == NO_ID)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(start), pa.array(file.counts), pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"]
                 )

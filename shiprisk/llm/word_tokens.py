@@ -109,7 +109,7 @@ class WordTokenizer:
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch], end_id: int | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Encode the ``text`` column of record batches, some megabytes at a time."""
-        for part in slices(batches, limit=12 << 20):
+        for part in slices(batches, limit=4 << 20):
             yield part, *self.encode(part["text"], end_id)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 SEPARATORS = b" \t\n\v\f\r"
 #: Text taken into numpy at once; a longer single document is taken alone.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 _HASH_BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 & ~7 | 5
 _WORD_BYTE = np.ones(256, bool)
