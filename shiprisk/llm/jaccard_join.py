@@ -11,9 +11,12 @@ cells, they agree in at least r. Joining sketches on single cells thus finds all
 * Sets below ``SMALL`` shingles have too few for a sketch. They join on the shingles with the
   smallest hashes instead: similar sets share one of the first fifth.
 * Texts with equal sets are one node throughout.
-* In a cell that many sets share, each set is first compared with one of them only. What this
-  leaves apart is then compared in full, but without the sets that have other cells to be found
-  by: those with fewer such cells than r.
+* A pair needs r common cells before its texts are read.
+* Cells that many sets share give no pairs of their own. A set with fewer such cells than r is
+  found by its others. The rest, large families of copies, join on their rarest shingles: of two
+  similar sets, the smaller has a common shingle among its rarest ninth, the larger among its
+  rarest fifth. Where many sets still meet, each is compared with one of them, and then only
+  those that this leaves in different groups with each other.
 * Every pair is checked on the whole texts.
 """
 
@@ -149,7 +152,8 @@ def cell_entries(texts: DataFrame, shards: int) -> DataFrame:
 def meet(table: pa.Table) -> pa.Table:
     """Pairs of nodes that share a cell, from the entries of one shard.
 
-    Returns ``a, b`` for pairs, and for crowded cells also ``a, cell, spare`` for each member.
+    Returns ``a, b, cells, spare`` for pairs: how many cells they share here, and how many similar
+    ones share in all. Crowded cells give ``a, cells, spare`` for each member instead.
     """
     kinds = {"keys": np.uint64, "nodes": np.int64, "spare": np.uint16}
     keys, nodes, spare = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in kinds.items())
@@ -165,21 +169,21 @@ def meet(table: pa.Table) -> pa.Table:
     place = np.arange(len(keys)) - np.repeat(edge, size)
     size = np.repeat(size, size)
     crowded = size > CROWD
-    pairs = [np.zeros((2, 0), np.int64)]
+    pairs = [np.zeros((3, 0), np.int64)]
     for back in range(1, CROWD):
         late = np.flatnonzero((place >= back) & ~crowded)
-        pairs.append(np.stack([nodes[late - back], nodes[late]]))
-    late = np.flatnonzero(crowded & (place > 0))
-    pairs.append(np.stack([nodes[late - place[late]], nodes[late]]))
-    pairs = pd.DataFrame(np.concatenate(pairs, axis=1).T, columns=["a", "b"]).drop_duplicates()
-    n, m = len(pairs), int(crowded.sum())
-    nothing = np.zeros(n, np.int64)
-    return pa.table({
-        "a": pa.array(np.concatenate([pairs["a"], nodes[crowded]])),
-        "b": pa.array(np.concatenate([pairs["b"], np.zeros(m, np.int64)]), mask=np.arange(n + m) >= n),
-        "cell": pa.array(np.concatenate([nothing, keys[crowded].view(np.int64)]), mask=np.arange(n + m) < n),
-        "spare": pa.array(np.concatenate([nothing, spare[crowded].astype(np.int64)]), mask=np.arange(n + m) < n),
-    })
+        pairs.append(np.stack([nodes[late - back], nodes[late], np.minimum(spare[late - back], spare[late])]))
+    pairs = pd.DataFrame(np.concatenate(pairs, axis=1).T, columns=["a", "b", "spare"])
+    members = pd.DataFrame({"a": nodes[crowded], "spare": spare[crowded]})
+    pairs = pairs.groupby(["a", "b"], as_index=False).agg(cells=("spare", "size"), spare=("spare", "min"))
+    members = members.groupby("a", as_index=False).agg(cells=("spare", "size"), spare=("spare", "min"))
+    return _stacked(pairs, members, ("a", "b", "cells", "spare"))
+
+
+def _stacked(pairs: pd.DataFrame, members: pd.DataFrame, columns: tuple[str, ...]) -> pa.Table:
+    """Both tables' rows, with NULL for the columns that one lacks."""
+    parts = [pa.table({c: pa.array(t[c].to_numpy(), pa.int64()) for c in columns if c in t}) for t in (pairs, members)]
+    return pa.concat_tables(parts, promote_options="default").select(list(columns))
 
 
 def _in_runs(keys: np.ndarray) -> np.ndarray:
@@ -188,18 +192,98 @@ def _in_runs(keys: np.ndarray) -> np.ndarray:
     return np.append(same, False) | np.append(False, same)
 
 
-def similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def node_texts(nodes: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node, text`` for the given nodes, with one text for each.
+
+    A bitmap of fixed size lets most other texts go before they are shuffled.
+    """
+    keys = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
+    keys = written(keys, "needed-texts")
+    bitmap = np.zeros(1 << 20, bool)
+    bitmap[keys.select(F.shiftrightunsigned("text_key", 44).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch["text_key"].to_numpy().view(np.uint64) >> np.uint64(44)
+            yield batch.filter(pa.array(bitmap[bits.astype(np.int64)]))
+
+    texts = documents.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(likely, "text_key bigint, text string")
+    found = texts.join(keys, "text_key").groupBy("node").agg(F.first("text").alias("text"))
+    return written(found, "node-texts")
+
+
+def rare_entries(texts: DataFrame, shards: int) -> DataFrame:
+    """The rarest shingles of each node, packed: ``shard, keys, nodes, sizes, places``.
+
+    The order of shingles is any fixed one in which common ones come late: by the count of the
+    65,536 buckets that their hashes fall in, then by hash.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << 16, np.int64)
+        for part in slices(batches):
+            counts += np.bincount((shingle_sets(part["text"])[0] >> np.uint64(48)).astype(np.int64), minlength=1 << 16)
+        bucket = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(counts[bucket])], names=["bucket", "n"])
+
+    table = texts.select("text").mapInArrow(tally, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(1 << 16, np.int64)
+    common[table["bucket"].to_numpy()] = table["n"].to_numpy()
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            shingles, bounds = shingle_sets(part["text"])
+            size = np.diff(bounds)
+            owner = np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((shingles, common[(shingles >> np.uint64(48)).astype(np.int64)], owner))
+            place = np.arange(len(owner)) - bounds[owner]
+            kept = place <= size[owner] - -(-4 * size[owner] // 5)
+            keys, owner, place = shingles[order][kept], owner[kept], place[kept]
+            shard = ((mix(keys) >> np.uint64(40)) % np.uint64(shards)).astype(np.int32)
+            order = np.argsort(shard, kind="stable")
+            edge = np.searchsorted(shard[order], np.arange(shards + 1))
+            columns = (keys, part["node"].to_numpy()[owner], size[owner].astype(np.int32), place.astype(np.int32))
+            packed = [pa.array([x[order[a:b]].tobytes() for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()) for x in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *packed], names=["shard", "keys", "nodes", "sizes", "places"])
+
+    return texts.mapInArrow(pick, "shard int, keys binary, nodes binary, sizes binary, places binary")
+
+
+def meet_rare(table: pa.Table) -> pa.Table:
+    """Pairs ``a, b`` that may be similar by the place of a common shingle in both.
+
+    If more than ``CROWD`` smaller sets fit a set, it is paired with the first of them, and it
+    and they are returned as ``a, cell``.
+    """
+    kinds = {"keys": np.uint64, "nodes": np.int64, "sizes": np.int32, "places": np.int32}
+    keys, nodes, size, place = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in kinds.items())
+    order = np.argsort(keys)
+    order = order[_in_runs(keys[order])]
+    order = order[np.lexsort((nodes[order], size[order], keys[order]))]
+    keys, nodes, size, place = keys[order], nodes[order], size[order].astype(np.int64), place[order].astype(np.int64)
+    run = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0) << 32
+    early = np.flatnonzero(place <= size - -(-8 * size // 9))
+    # All that follows the common shingle can be shared: it must reach 4/9 of both sizes.
+    most = np.minimum(size, 9 * (size - place) // 4 - size)
+    low = np.searchsorted((run + size)[early], run + -(-4 * size // 5))
+    high = np.maximum(low, np.searchsorted((run + size)[early], run + np.maximum(most, 0), "right"))
+    n = high - low
+    crowded = n > CROWD
+    times = np.where(crowded, 1, n)
+    x = np.repeat(np.arange(len(keys)), times)
+    y = early[low[x] + np.arange(len(x)) - np.repeat(np.cumsum(times) - times, times)]
+    pairs = np.stack([np.minimum(nodes[x], nodes[y]), np.maximum(nodes[x], nodes[y])])[:, nodes[x] != nodes[y]]
+    pairs = pd.DataFrame(pairs.T, columns=["a", "b"]).drop_duplicates()
+    member = crowded.copy()
+    member[early[np.isin(run[early], run[crowded])]] = True
+    members = pd.DataFrame({"a": nodes[member], "cell": keys[member].view(np.int64)})
+    return _stacked(pairs, members, ("a", "b", "cell"))
+
+
+def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of nodes whose sets have a Jaccard similarity of at least 0.8."""
-    fits = F.least("a_size", "b_size") * 5 >= F.greatest("a_size", "b_size") * 4
-    nodes = sets.groupBy("node").agg(F.min("text_key").alias("text"), F.first("n_shingles").alias("size"))
     for side in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("text").alias(f"{side}_key"), F.col("size").alias(f"{side}_size")), side)
-    pairs = written(pairs.where(fits).select("a", "b", "a_key", "b_key"), "similar-candidates")
-    needed = pairs.select(F.explode(F.array("a_key", "b_key")).alias("text_key")).distinct()
-    bodies = texts.select(F.xxhash64("text").alias("text_key"), "text").join(needed, "text_key")
-    bodies = written(bodies.groupBy("text_key").agg(F.first("text").alias("text")), "similar-texts")
-    for side in ("a", "b"):
-        pairs = pairs.join(bodies.select(F.col("text_key").alias(f"{side}_key"), F.col("text").alias(f"{side}_text")), f"{side}_key")
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text")), side)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "a_text"):
@@ -236,22 +320,30 @@ def group_similar(documents: DataFrame) -> DataFrame:
     """
     sets = written(text_sets(documents), "shingle-sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    met = cell_entries(documents, 1 + int(0.6 * total) // SHARD_ENTRIES)
-    met = written(met.groupBy("shard").applyInArrow(meet, "a bigint, b bigint, cell bigint, spare bigint"), "sketch-meetings")
+    shards = 1 + int(0.6 * total) // SHARD_ENTRIES
+    met = cell_entries(documents, shards).groupBy("shard").applyInArrow(meet, "a bigint, b bigint, cells bigint, spare bigint")
+    met = written(met, "sketch-meetings")
+    crowds = met.where("b is null").groupBy("a").agg(F.sum("cells").alias("crowded"), F.min("spare").alias("least"))
+    pairs = met.where("b is not null").groupBy("a", "b").agg(F.sum("cells").alias("cells"), F.min("spare").alias("spare"))
+    pairs = pairs.join(crowds.select("a", "crowded"), "a", "left").where("cells + coalesce(crowded, 0) >= spare").select("a", "b")
+    pairs = written(pairs, "similar-candidates")
+    unsure = written(crowds.where("crowded >= least").select(F.col("a").alias("node")), "crowded-nodes")
     full = sets.where("n_shingles > 0")
-    links = written(similar(met.where("b is not null").select("a", "b").distinct(), full, documents), "similar-pairs")
-    groups = components(links)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(unsure).distinct()
+    texts = node_texts(needed, full, documents)
 
-    # Members of crowded cells that no other cell is sure to find, and cells that still hold several groups.
-    crowd = met.where("cell is not null")
-    unsure = crowd.groupBy("a").agg(F.count("*").alias("n"), F.min("spare").alias("spare")).where("n >= spare").select("a")
-    crowd = crowd.join(unsure, "a").join(groups.withColumnRenamed("node", "a"), "a", "left")
+    rare = rare_entries(texts.join(unsure, "node").select("node", "text"), shards)
+    rare = written(rare.groupBy("shard").applyInArrow(meet_rare, "a bigint, b bigint, cell bigint"), "rare-meetings")
+    pairs = pairs.union(rare.where("b is not null").select("a", "b")).distinct()
+    links = written(similar(pairs, texts), "similar-pairs")
+    groups = components(links)
+    crowd = rare.where("cell is not null").select("a", "cell").distinct().join(groups.withColumnRenamed("node", "a"), "a", "left")
     crowd = crowd.select("cell", "a", F.coalesce("component", "a").alias("component"))
     mixed = crowd.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell")
     crowd = written(crowd.join(mixed, "cell"), "crowded-cells")
     apart = crowd.alias("x").join(crowd.alias("y"), F.expr("x.cell = y.cell and x.component < y.component"))
-    apart = apart.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct().join(met.where("b is not null").select("a", "b"), ["a", "b"], "left_anti")
-    more = written(similar(apart, full, documents), "similar-pairs")
+    apart = apart.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
+    more = written(similar(apart.join(pairs, ["a", "b"], "left_anti"), texts), "similar-pairs")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
