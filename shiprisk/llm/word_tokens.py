@@ -52,6 +52,26 @@ def _pieces(texts: pa.Array) -> Words:
     return Words(w.data, w.offsets, start, _merged(w.end, border, len(w.data)), np.searchsorted(start, w.offsets))
 
 
+def in_place(encoded: list[bytes], kind: np.ndarray, w: Words, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row and each text's bounds, from the ids of the distinct pieces and each piece's kind."""
+    size = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+    flat = np.frombuffer(b"".join(encoded), np.uint32)
+    at = np.cumsum(size) - size
+    # Each piece's ids go to its place; the end ids shift what follows them.
+    sizes = size[kind]
+    ends = end_id is not None
+    goal = np.concatenate([[0], np.cumsum(sizes)])
+    bounds = goal[w.bounds] + ends * np.arange(len(w.bounds))
+    goal = goal[:-1] + ends * w.text_of_word()
+    out = np.full(int(bounds[-1]), end_id if ends else 0, np.uint32)
+    source, left = at[kind], sizes
+    while len(left := left[more := left > 0]):
+        goal, source = goal[more], source[more]
+        out[goal] = flat[source]
+        goal, source, left = goal + 1, source + 1, left - 1
+    return out, bounds
+
+
 class WordTokenizer:
     """A lower-casing tokenizer of the ``tokenizers`` library that splits at white space and punctuation."""
 
@@ -90,22 +110,7 @@ class WordTokenizer:
         first = np.flatnonzero(np.diff(np.maximum.accumulate(kind), prepend=-1))
         body, start, end = w.data.tobytes(), w.start[first], w.end[first]
         flat = self._encode_pieces(hashes.tolist(), lambda new: ((i, body[start[i] : end[i]].decode("utf-8", "replace")) for i in new))
-        size = np.fromiter(map(len, flat), np.int64, len(flat)) // 4
-        flat = np.frombuffer(b"".join(flat), np.uint32)
-        at = np.cumsum(size) - size
-        # Each piece's ids go to its place; the end ids shift what follows them.
-        sizes = size[kind]
-        ends = end_id is not None
-        goal = np.concatenate([[0], np.cumsum(sizes)])
-        bounds = goal[w.bounds] + ends * np.arange(len(w.bounds))
-        goal = goal[:-1] + ends * w.text_of_word()
-        out = np.full(int(bounds[-1]), end_id if ends else 0, np.uint32)
-        source, left = at[kind], sizes
-        while len(left := left[more := left > 0]):
-            goal, source = goal[more], source[more]
-            out[goal] = flat[source]
-            goal, source, left = goal + 1, source + 1, left - 1
-        return out, bounds
+        return in_place(flat, kind, w, end_id)
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch], end_id: int | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Encode the ``text`` column of record batches, some megabytes at a time."""
