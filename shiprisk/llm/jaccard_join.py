@@ -312,10 +312,10 @@ def text_sets(documents: DataFrame) -> DataFrame:
 
 
 def group_similar(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of each row of ``documents``.
+    """``doc_id, text_key, n_shingles, component_id, component`` of each row of ``documents``.
 
     ``component_id`` is the smallest id among the rows that links reach, the row's own
-    included. NULL texts and texts without words have no shingles and no links. Repeated rows
+    included; ``component`` names the group where ids are missing. NULL texts and texts without words have no shingles and no links. Repeated rows
     are linked like other copies.
     """
     sets = written(text_sets(documents), "shingle-sets")
@@ -349,11 +349,25 @@ def group_similar(documents: DataFrame) -> DataFrame:
 
     least = full.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = least.groupBy("component").agg(F.min("least").alias("component_id"))
-    names = least.join(names, "component").select("node", "component_id")
-    empty = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return full.join(names, "node").select("doc_id", "n_shingles", "component_id").unionByName(empty)
+    names = least.join(names, "component").select("node", "component", "component_id")
+    columns = ("doc_id", "text_key", "n_shingles", "component_id", "component")
+    empty = sets.where("n_shingles = 0").withColumns({"component_id": F.col("doc_id"), "component": F.lit(None).cast("long")})
+    return full.join(names, "node").select(*columns).unionByName(empty.select(*columns))
 
 
 def link_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
-    return group_similar(read_table(spark, tables_dir, "documents"))
+    return group_similar(read_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group of near copies, the one with the smallest id; texts without words stay."""
+    groups = group_similar(documents)
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("first")
+    chosen = groups.where("component is not null").groupBy("component").agg(first)
+    chosen = chosen.select(F.struct("first.doc_id", "first.text_key").alias("chosen"))
+    empty = groups.where("component is null").select(F.struct("doc_id", "text_key").alias("chosen")).distinct()
+    key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_key"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), key.alias("key"))
+    kept = rows.join(chosen.union(empty), F.expr("key <=> chosen")).groupBy("key").agg(F.first("row").alias("row"))
+    return kept.select("row.*")

@@ -85,20 +85,33 @@ def cycle_weights(documents: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     return documents.select("source").distinct().select("source", F.get(weights, F.pmod(place, F.lit(len(cycle)))).alias("weight"))
 
 
-def mix(documents: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 11) -> DataFrame:
-    """Each row of ``documents`` as ``doc_id, source, draw, size`` with its source's plan and ``copies``.
+def mix(documents: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 11) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, source, draw, size`` of each row of ``documents``, and the plan for its sources.
 
     ``share`` is the size of the mix as a part of all words. NULL and empty texts have size 0;
     a NULL source is a source of its own; an empty table gives an empty result.
     """
     sizes = documents.select("doc_id", "source", draw(seed).alias("draw"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sizes = written(sizes, "mix-sizes")
-    plan = plan_mix(sizes, cycle_weights(sizes, cycle), share, max_epochs).withColumnRenamed("source", "plan_source")
-    rows = sizes.join(plan, F.expr("source <=> plan_source")).drop("plan_source")
-    return rows.withColumn("copies", F.col("whole") + (F.col("draw") <= F.col("cut")).cast("long"))
+    plan = plan_mix(sizes, cycle_weights(sizes, cycle), share, max_epochs)
+    return sizes, plan.select(F.struct("*").alias("plan"))
+
+
+def copies(drawn: Column) -> Column:
+    """How often a row goes into the mix by its source's plan."""
+    return F.col("plan.whole") + (drawn <= F.col("plan.cut")).cast("long")
+
+
+def mixed_rows(documents: DataFrame, seed: int = 11) -> DataFrame:
+    """The mix itself: each row of ``documents`` as often as the plan takes it, or not at all."""
+    _, plan = mix(documents, seed=seed)
+    rows = documents.join(plan, documents["source"].eqNullSafe(F.col("plan.source")))
+    again = F.sequence(F.lit(1).cast("long"), copies(draw(seed)))
+    return rows.where(copies(draw(seed)) > 0).withColumn("plan", F.explode(again)).select(documents.columns)
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, and its source's target."""
-    mixed = mix(read_table(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    sizes, plan = mix(read_table(spark, tables_dir, "documents"))
+    rows = sizes.join(plan, sizes["source"].eqNullSafe(F.col("plan.source")))
+    return rows.select("doc_id", "size", "plan.source_size", "plan.target", (F.col("size") * copies(F.col("draw"))).alias("taken"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.llm.tables import read_table, written
-from shiprisk.llm.text_stats import ratios, with_counts
+from shiprisk.llm.text_stats import ratios, rows_with_counts, with_counts
 
 #: One condition: statistic, True for "at most" and False for "above", threshold.
 Condition = tuple[str, bool, float]
@@ -106,18 +106,28 @@ def held_out(fold: int = 0) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == fold, F.lit(False))
 
 
-def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out`` and ``score`` of every row of ``documents``.
+#: Scores below this mean a bad document.
+THRESHOLD = 0.3
+
+
+def classify(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, RuleEnsemble]:
+    """``doc_id``, ``held_out`` and ``score`` of every row of ``documents``, and the model behind them.
 
     Scores depend on the text alone. NULL texts count as empty and get a score like any
     other; repeated rows get equal scores; rows with a NULL id are scored but teach nothing.
     """
     stats = written(with_counts(documents), "text-stats").withColumns(ratios()).withColumn("held_out", held_out())
     model = fit_rules(stats.where("not held_out"), labels)
-    return stats.select("doc_id", "held_out", model.score().alias("score"))
+    return stats.select("doc_id", "held_out", model.score().alias("score")), model
+
+
+def keep_by_score(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that score well, with all their columns."""
+    _, model = classify(documents, labels)
+    return rows_with_counts(documents).withColumns(ratios()).where(model.score() >= THRESHOLD).select("row.*")
 
 
-def score_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Quality score of every document, and the decision at ``threshold``."""
-    scored = classify(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, and the decision at ``THRESHOLD``."""
+    scored, _ = classify(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.llm.tables import read_table, written
-from shiprisk.llm.text_stats import ratios, with_counts
+from shiprisk.llm.text_stats import ratios, rows_with_counts, with_counts
 
 #: Statistics that rules may cut off from above.
 RULES = ("symbols_per_word", "shouts_per_word", "stutter_share", "dup_line_share", "upper_share")
@@ -91,26 +91,41 @@ def fit_cutoffs(
     return chosen
 
 
-def judge(documents: DataFrame, labels: DataFrame, **limits: float) -> DataFrame:
-    """Counts and verdict of every row: ``doc_id``, the counts, ``base_failed`` and ``kept``.
+def verdict(cutoffs: dict[str, dict[str, float]], stratum: Column) -> Column:
+    """Whether a row with counts and ratios is kept, by the base rule and its stratum's cutoffs."""
+
+    def over(cuts: dict[str, float]) -> Column:
+        return F.greatest(*[F.col(rule) > F.lit(cut) for rule, cut in cuts.items()])
+
+    rejected = over(cutoffs[POOLED]) if POOLED in cutoffs else F.lit(False)
+    for name, cuts in cutoffs.items():
+        if name != POOLED:
+            rejected = F.when(F.coalesce(stratum, F.lit("")) == name, over(cuts)).otherwise(rejected)
+    return ~base_failed() & ~rejected
+
+
+def judge(documents: DataFrame, labels: DataFrame, **limits: float) -> tuple[DataFrame, dict[str, dict[str, float]]]:
+    """Counts and verdict of every row (``doc_id``, the counts, ``base_failed``, ``kept``), and the cutoffs behind them.
 
     NULL and empty texts have no words and fail the base rule. Rows repeat as often as in the
     input. An empty label table certifies no cutoff, so the base rule alone decides.
     """
-    stats = written(with_counts(documents.select("doc_id", "text", F.col("lang").cast("string").alias("stratum")), ("doc_id", "stratum")), "text-stats")
+    rows = documents.select("doc_id", "text", F.col("lang").cast("string").alias("stratum"))
+    stats = written(with_counts(rows, ("doc_id", "stratum")), "text-stats")
     stats = stats.withColumn("base_failed", base_failed()).withColumns(ratios())
     cutoffs = fit_cutoffs(stats.where("not base_failed"), labels, **limits)
-    over = lambda cuts: F.greatest(*[F.col(rule) > F.lit(cut) for rule, cut in cuts.items()])
-    rejected = over(cutoffs[POOLED]) if POOLED in cutoffs else F.lit(False)
-    for stratum, cuts in cutoffs.items():
-        if stratum != POOLED:
-            rejected = F.when(F.coalesce("stratum", F.lit("")) == stratum, over(cuts)).otherwise(rejected)
-    return stats.withColumn("kept", ~F.col("base_failed") & ~rejected)
+    return stats.withColumn("kept", verdict(cutoffs, F.col("stratum"))), cutoffs
+
+
+def keep_by_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that the rules keep, with all their columns."""
+    _, cutoffs = judge(documents, labels)
+    return rows_with_counts(documents).withColumns(ratios()).where(verdict(cutoffs, F.col("row.lang").cast("string"))).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the quality rules on every document."""
-    judged = judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    judged, _ = judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )

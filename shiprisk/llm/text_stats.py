@@ -120,3 +120,8 @@ def ratios() -> dict[str, Column]:
         "digit_share": F.col("n_digits") / F.greatest(F.col("word_chars"), F.lit(1)).cast("double"),
         "chars_per_word": F.col("word_chars") / words,
     }
+
+
+def rows_with_counts(df: DataFrame) -> DataFrame:
+    """Each row of ``df`` as the struct ``row``, and the ``COUNTS`` of its ``text`` beside it."""
+    return with_counts(df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), "text"), ("row",))
