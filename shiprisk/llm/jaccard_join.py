@@ -15,7 +15,7 @@ cells, they agree in at least r. Joining sketches on single cells thus finds all
 * Cells that many sets share give no pairs of their own. A set with fewer such cells than r is
   found by its others. The rest, large families of copies, join on their rarest shingles: of two
   similar sets, the smaller has a common shingle among its rarest ninth, the larger among its
-  rarest fifth. Where many sets still meet, each is compared with one of them, and then only
+  rarest fifth. Where many sets still meet, each is compared with a few of them, and then only
   those that this leaves in different groups with each other.
 * Every pair is checked on the whole texts.
 """
@@ -252,8 +252,9 @@ def rare_entries(texts: DataFrame, shards: int) -> DataFrame:
 def meet_rare(table: pa.Table) -> pa.Table:
     """Pairs ``a, b`` that may be similar by the place of a common shingle in both.
 
-    If more than ``CROWD`` smaller sets fit a set, it is paired with the first of them, and it
-    and they are returned as ``a, cell``.
+    If more than ``CROWD`` smaller sets fit a set, it is paired with so many of them, spread over
+    their sizes, and it and they are returned as ``a, cell`` with their ``size``, the ``most`` shingles
+    that a partner can have, and whether the shingle is ``early`` enough for a larger one.
     """
     kinds = {"keys": np.uint64, "nodes": np.int64, "sizes": np.int32, "places": np.int32}
     keys, nodes, size, place = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in kinds.items())
@@ -269,15 +270,18 @@ def meet_rare(table: pa.Table) -> pa.Table:
     high = np.maximum(low, np.searchsorted((run + size)[early], run + np.maximum(most, 0), "right"))
     n = high - low
     crowded = n > CROWD
-    times = np.where(crowded, 1, n)
+    times = np.minimum(n, CROWD)
     x = np.repeat(np.arange(len(keys)), times)
-    y = early[low[x] + np.arange(len(x)) - np.repeat(np.cumsum(times) - times, times)]
+    turn = np.arange(len(x)) - np.repeat(np.cumsum(times) - times, times)
+    y = early[low[x] + turn * n[x] // np.maximum(times[x], 1)]
     pairs = np.stack([np.minimum(nodes[x], nodes[y]), np.maximum(nodes[x], nodes[y])])[:, nodes[x] != nodes[y]]
     pairs = pd.DataFrame(pairs.T, columns=["a", "b"]).drop_duplicates()
     member = crowded.copy()
     member[early[np.isin(run[early], run[crowded])]] = True
-    members = pd.DataFrame({"a": nodes[member], "cell": keys[member].view(np.int64)})
-    return _stacked(pairs, members, ("a", "b", "cell"))
+    first = np.isin(np.arange(len(keys)), early)
+    columns = {"a": nodes, "cell": keys.view(np.int64), "size": size, "most": most, "early": first.astype(np.int64)}
+    members = pd.DataFrame({c: x[member] for c, x in columns.items()})
+    return _stacked(pairs, members, ("a", "b", "cell", "size", "most", "early"))
 
 
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -333,15 +337,16 @@ def group_similar(documents: DataFrame) -> DataFrame:
     texts = node_texts(needed, full, documents)
 
     rare = rare_entries(texts.join(unsure, "node").select("node", "text"), shards)
-    rare = written(rare.groupBy("shard").applyInArrow(meet_rare, "a bigint, b bigint, cell bigint"), "rare-meetings")
+    rare = written(rare.groupBy("shard").applyInArrow(meet_rare, "a bigint, b bigint, cell bigint, size bigint, most bigint, early bigint"), "rare-meetings")
     pairs = pairs.union(rare.where("b is not null").select("a", "b")).distinct()
     links = written(similar(pairs, texts), "similar-pairs")
     groups = components(links)
-    crowd = rare.where("cell is not null").select("a", "cell").distinct().join(groups.withColumnRenamed("node", "a"), "a", "left")
-    crowd = crowd.select("cell", "a", F.coalesce("component", "a").alias("component"))
+    crowd = rare.where("cell is not null").drop("b").join(groups.withColumnRenamed("node", "a"), "a", "left")
+    crowd = crowd.withColumn("component", F.coalesce("component", "a"))
     mixed = crowd.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell")
     crowd = written(crowd.join(mixed, "cell"), "crowded-cells")
-    apart = crowd.alias("x").join(crowd.alias("y"), F.expr("x.cell = y.cell and x.component < y.component"))
+    fits = "y.early = 1 and 5 * y.size >= 4 * x.size and y.size <= least(x.size, x.most)"
+    apart = crowd.alias("x").join(crowd.alias("y"), F.expr("x.cell = y.cell and x.component != y.component and " + fits))
     apart = apart.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
     more = written(similar(apart.join(pairs, ["a", "b"], "left_anti"), texts), "similar-pairs")
     if not more.isEmpty():
