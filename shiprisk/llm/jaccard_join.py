@@ -265,16 +265,16 @@ def meet_rare(table: pa.Table) -> pa.Table:
     run = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0) << 32
     early = np.flatnonzero(place <= size - -(-8 * size // 9))
     # All that follows the common shingle can be shared: it must reach 4/9 of both sizes.
-    most = np.minimum(size, 9 * (size - place) // 4 - size)
+    most = 9 * (size - place) // 4 - size
     low = np.searchsorted((run + size)[early], run + -(-4 * size // 5))
-    high = np.maximum(low, np.searchsorted((run + size)[early], run + np.maximum(most, 0), "right"))
+    high = np.maximum(low, np.searchsorted((run + size)[early], run + np.clip(most, 0, size), "right"))
     n = high - low
     crowded = n > CROWD
     times = np.minimum(n, CROWD)
     x = np.repeat(np.arange(len(keys)), times)
     turn = np.arange(len(x)) - np.repeat(np.cumsum(times) - times, times)
     y = early[low[x] + turn * n[x] // np.maximum(times[x], 1)]
-    pairs = np.stack([np.minimum(nodes[x], nodes[y]), np.maximum(nodes[x], nodes[y])])[:, nodes[x] != nodes[y]]
+    pairs = np.stack([np.minimum(nodes[x], nodes[y]), np.maximum(nodes[x], nodes[y])])[:, (nodes[x] != nodes[y]) & (size[x] <= most[y])]
     pairs = pd.DataFrame(pairs.T, columns=["a", "b"]).drop_duplicates()
     member = crowded.copy()
     member[early[np.isin(run[early], run[crowded])]] = True
@@ -345,7 +345,7 @@ def group_similar(documents: DataFrame) -> DataFrame:
     crowd = crowd.withColumn("component", F.coalesce("component", "a"))
     mixed = crowd.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell")
     crowd = written(crowd.join(mixed, "cell"), "crowded-cells")
-    fits = "y.early = 1 and 5 * y.size >= 4 * x.size and y.size <= least(x.size, x.most)"
+    fits = "y.early = 1 and 5 * y.size >= 4 * x.size and y.size <= least(x.size, x.most) and x.size <= y.most"
     apart = crowd.alias("x").join(crowd.alias("y"), F.expr("x.cell = y.cell and x.component != y.component and " + fits))
     apart = apart.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
     more = written(similar(apart.join(pairs, ["a", "b"], "left_anti"), texts), "similar-pairs")
