@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -63,16 +66,13 @@ ROWS_PER_PARTITION = 100_000
 
 
 def sized(df: DataFrame, rows: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` in about ``rows / rows_per_partition`` partitions, at least one and at most four per core.
+    """``df`` in about ``rows / rows_per_partition`` partitions, at least one.
 
     Iterative learners run one job per step; partitions sized by rows keep every task
     worth scheduling, while large inputs still spread over the whole cluster.
     """
     rows = df.count() if rows is None else rows
-    cap = 4 * df.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(cap, math.ceil(rows / rows_per_partition)))
-    current = df.rdd.getNumPartitions()
-    return df.coalesce(parts) if parts < current else df.repartition(parts)
+    return df.repartition(max(1, math.ceil(rows / rows_per_partition)))
 
 
 def rows_per_partition(classifier) -> int:
@@ -280,14 +280,15 @@ def tuned_search(spark: SparkSession, tables_dir: str, kind: str, refit: bool =
     if not refit:
         try:
             return load_search(path), test
-        except Exception:
-            pass
+        except (AnalysisException, Py4JJavaError) as error:
+            if not re.search("PATH_NOT_FOUND|does not exist", str(error)):
+                raise
     classifier, grid = ((ml.random_forest(SPEC), ml.FOREST_GRID) if kind == "forest"
                         else (ml.boosted_trees(SPEC), ml.BOOSTED_GRID))
     cv_model = cross_validate(assign_folds(train, KEY, 5), classifier, grid, SPEC)
     save_search(cv_model, path)
     save_pipeline(ml.best_model(cv_model), path + "_best")
-    return cv_model, test
+    return load_search(path), test
 
 
 def _test_auc(model: PipelineModel, test: DataFrame) -> float | None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiprisk.session import fresh_path
 from shiprisk.spec import EXPORT_HEADINGS, ORDER_LINE_COLUMNS
 
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -77,6 +78,10 @@ def ingest_export(spark: SparkSession, csv_path: str, table_path: str, quarantin
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
     raw = (spark.read.options(mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_COLUMN, **READ_OPTIONS)
            .schema(with_corrupt).csv(csv_path))
+    # All columns are parsed once: a query for some of them would check only those.
+    staged = fresh_path(spark, "staging", "export")
+    raw.write.parquet(staged)
+    raw = spark.read.parquet(staged)
     good = raw.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     bad = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
         F.col(schema.fields[0].name).alias("first_field"), F.col(CORRUPT_COLUMN).alias("line"))

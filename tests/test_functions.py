@@ -94,3 +94,31 @@ def test_verdict(spark):
     df = spark.createDataFrame([(1.0,), (0.0,), (None,)], "p double")
     assert [r.v for r in df.select(risk_verdict("p").alias("v")).collect()] == [
         "High risk of late delivery", "Delivery on time", None]
+
+
+def test_feed_lines_with_text_after_the_object_are_corrupt(spark):
+    from shiprisk.functions.orders_json import decode_orders
+
+    # Lines invented for this test, some damaged on purpose.
+    good = '{"Type":"CASH","Category Id":3}'
+    lines = [good, good + "  ", good + " " + good, good + "junk}", good + "] x}", good + ',"x":{}', "", None]
+    rows = spark.createDataFrame(list(enumerate(lines)), "k int, value string")
+    decoded = decode_orders(rows, keep=("k",))
+    assert [r.corrupt for r in decoded.orderBy("k").collect()] == [False, False, True, True, True, True, False, False]
+    plan = decoded.where("not corrupt and category_id > 1 and type = 'CASH'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1 or plan.count("JsonToStructs") == 1
+
+
+def test_ingest_keeps_every_line(spark, scratch):
+    from pyspark.sql import types as T
+
+    from shiprisk.sources.csv import ingest_export
+
+    # A made-up export with one bad value in each column, a short and a long line.
+    lines = ["a,b", "1,2", "x,2", "1,y", "1", "1,2,3", "5,6"]
+    with open(f"{scratch}/in.csv", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
+    good = ingest_export(spark, f"{scratch}/in.csv", f"{scratch}/good", f"{scratch}/bad", schema, ["a", "b"])
+    assert sorted(map(tuple, good.collect())) == [(1, 2), (5, 6)]
+    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/bad").collect()) == sorted(lines[2:6])
