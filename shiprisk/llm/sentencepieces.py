@@ -30,6 +30,8 @@ from shiprisk.llm.words import Words, hash_ranges, mix, slices, text_bytes
 SPACE_MARK = "▁"
 _UNKNOWN = -2
 _SLOTS = 1 << 21
+#: Parts that share one suffix index, which takes about 2 KB of memory for each.
+INDEXED_PARTS = 40_000
 
 
 class PieceModel:
@@ -169,7 +171,8 @@ class PieceModel:
             self.known.clear()
         # Runs of spaces have pieces of equal rank, and a zero byte would end a part: merge these alone.
         odd = [part.startswith(b"  ") or b"\0" in part for part in parts]
-        encoded = iter(self.encode_parts([p for p, o in zip(parts, odd, strict=True) if not o]))
+        plain = [part for part, alone in zip(parts, odd, strict=True) if not alone]
+        encoded = (ids for at in range(0, len(plain), INDEXED_PARTS) for ids in self.encode_parts(plain[at : at + INDEXED_PARTS]))
         for i, part, alone in zip(new, parts, odd, strict=True):
             found[i] = self.known[keys[i]] = self._merged(part) if alone else next(encoded)
         return in_place(found, kind, w)
