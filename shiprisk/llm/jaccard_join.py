@@ -15,8 +15,9 @@ cells, they agree in at least r. Joining sketches on single cells thus finds all
 * Cells that many sets share give no pairs of their own. A set with fewer such cells than r is
   found by its others. The rest, large families of copies, join on their rarest shingles: of two
   similar sets, the smaller has a common shingle among its rarest ninth, the larger among its
-  rarest fifth. Where many sets still meet, each is compared with a few of them, and then only
-  those that this leaves in different groups with each other.
+  rarest fifth. Where many sets still meet, each is compared with a few of them. Those that this
+  leaves outside the largest group are then compared with all others, block by block within
+  tasks, so that their pairs never become rows.
 * Every pair is checked on the whole texts.
 """
 
@@ -40,6 +41,8 @@ STEP = 1.25
 #: A cell with more sets than this is compared in two steps.
 CROWD = 12
 SHARD_ENTRIES = 2_500_000
+#: Shingles of a block of sets that one task compares with another block; each set counts for some more.
+BLOCK_SHINGLES, SET_COST = 64_000, 200
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -253,8 +256,7 @@ def meet_rare(table: pa.Table) -> pa.Table:
     """Pairs ``a, b`` that may be similar by the place of a common shingle in both.
 
     If more than ``CROWD`` smaller sets fit a set, it is paired with so many of them, spread over
-    their sizes, and it and they are returned as ``a, cell`` with their ``size``, the ``most`` shingles
-    that a partner can have, and whether the shingle is ``early`` enough for a larger one.
+    their sizes, and it and they are returned as ``a, cell`` with their ``size``.
     """
     kinds = {"keys": np.uint64, "nodes": np.int64, "sizes": np.int32, "places": np.int32}
     keys, nodes, size, place = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in kinds.items())
@@ -278,10 +280,9 @@ def meet_rare(table: pa.Table) -> pa.Table:
     pairs = pd.DataFrame(pairs.T, columns=["a", "b"]).drop_duplicates()
     member = crowded.copy()
     member[early[np.isin(run[early], run[crowded])]] = True
-    first = np.isin(np.arange(len(keys)), early)
-    columns = {"a": nodes, "cell": keys.view(np.int64), "size": size, "most": most, "early": first.astype(np.int64)}
+    columns = {"a": nodes, "cell": keys.view(np.int64), "size": size}
     members = pd.DataFrame({c: x[member] for c, x in columns.items()})
-    return _stacked(pairs, members, ("a", "b", "cell", "size", "most", "early"))
+    return _stacked(pairs, members, ("a", "b", "cell", "size"))
 
 
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -302,6 +303,50 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a bigint, b bigint")
 
 
+def link_across(table: pa.Table) -> pa.Table:
+    """Links ``a, b`` from each set that ``asks`` to similar ones of the others, one for each other component."""
+    table = table.take(pa.array(np.argsort(table["asks"].to_numpy(), kind="stable")))
+    node, component = table["node"].to_numpy(), table["component"].to_numpy()
+    shingles, bounds = shingle_sets(table["text"].combine_chunks())
+    size, kinds = np.diff(bounds), pd.factorize(shingles)[0]
+    n = int(np.count_nonzero(~table["asks"].to_numpy()))
+    others, own = kinds[: bounds[n]], np.zeros(len(kinds), np.int64)
+    links = [np.zeros((2, 0), np.int64)]
+    for i in range(n, len(node) if n else 0):
+        mine = kinds[bounds[i] : bounds[i + 1]]
+        own[mine] = 1
+        shared = np.add.reduceat(own[others], bounds[:n])
+        own[mine] = 0
+        near = np.flatnonzero((100 * shared >= 80 * (size[i] + size[:n] - shared)) & (component[:n] != component[i]))
+        near = near[np.unique(component[near], return_index=True)[1]]
+        links.append(np.stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])]))
+    a, b = np.concatenate(links, axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def link_groups(crowd: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join different components within the cells of ``crowd`` (``a, cell, size, component``).
+
+    Sets outside a cell's largest component are compared with all sets of the cell. Both sides are
+    cut into blocks of bounded size, and each pair of blocks is a group of its own.
+    """
+    parts = crowd.groupBy("cell", "component").agg(F.sum(F.col("size") + SET_COST).alias("cost"))
+    cells = parts.groupBy("cell").agg(F.sum("cost").alias("cost"), F.max(F.struct("cost", "component")).alias("main")).where("cost > main.cost")
+    asking, asked = (F.ceil(cost / BLOCK_SHINGLES) for cost in (F.col("cost") - F.col("main.cost"), F.col("cost")))
+    cells = cells.select("cell", F.col("main.component").alias("main"), asking.alias("asking"), asked.alias("asked"))
+    members = written(crowd.withColumnRenamed("a", "node").join(cells, "cell"), "crowded-cells")
+
+    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+        """Each set in its own block of one side, once for each block of the other."""
+        own, other = ("asking", "asked") if asks else ("asked", "asking")
+        block = F.pmod(F.xxhash64("node"), F.col(own)).alias(f"{own}_block")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(f"{other}_block")
+        return rows.select("cell", block, every, F.lit(asks).alias("asks"), "node", "component")
+
+    blocks = dealt(members.where("component != main"), True).unionByName(dealt(members, False)).join(texts, "node")
+    return blocks.groupBy("cell", "asking_block", "asked_block").applyInArrow(link_across, "a bigint, b bigint").distinct()
+
+
 def text_sets(documents: DataFrame) -> DataFrame:
     """``doc_id, text_key, node, n_shingles`` of each row; equal sets have the same node."""
 
@@ -337,18 +382,13 @@ def group_similar(documents: DataFrame) -> DataFrame:
     texts = node_texts(needed, full, documents)
 
     rare = rare_entries(texts.join(unsure, "node").select("node", "text"), shards)
-    rare = written(rare.groupBy("shard").applyInArrow(meet_rare, "a bigint, b bigint, cell bigint, size bigint, most bigint, early bigint"), "rare-meetings")
+    rare = written(rare.groupBy("shard").applyInArrow(meet_rare, "a bigint, b bigint, cell bigint, size bigint"), "rare-meetings")
     pairs = pairs.union(rare.where("b is not null").select("a", "b")).distinct()
     links = written(similar(pairs, texts), "similar-pairs")
     groups = components(links)
     crowd = rare.where("cell is not null").drop("b").join(groups.withColumnRenamed("node", "a"), "a", "left")
     crowd = crowd.withColumn("component", F.coalesce("component", "a"))
-    mixed = crowd.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell")
-    crowd = written(crowd.join(mixed, "cell"), "crowded-cells")
-    fits = "y.early = 1 and 5 * y.size >= 4 * x.size and y.size <= least(x.size, x.most) and x.size <= y.most"
-    apart = crowd.alias("x").join(crowd.alias("y"), F.expr("x.cell = y.cell and x.component != y.component and " + fits))
-    apart = apart.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
-    more = written(similar(apart.join(pairs, ["a", "b"], "left_anti"), texts), "similar-pairs")
+    more = written(link_groups(crowd, texts), "similar-pairs")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 

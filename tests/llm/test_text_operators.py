@@ -56,8 +56,8 @@ def test_counts_match_a_plain_count():
         assert tuple(counts[c][i] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == expected
 
 
-def test_similar_texts_share_a_component(documents):
-    rows = documents.collect()
+def linked(rows):
+    """Shingle count and component of each row by comparing all pairs."""
     sets = {}
     for r in rows:
         words = WORD.findall((r.text or "").lower())
@@ -68,12 +68,34 @@ def test_similar_texts_share_a_component(documents):
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     name[a] = name[b] = min(name[a], name[b])
+    return {i: (len(s), name[i]) for i, s in sets.items()}
+
+
+def test_similar_texts_share_a_component(documents):
+    expected = linked(documents.collect())
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.group_similar(documents).collect()}
-    assert found == {i: (len(s), name[i]) for i, s in sets.items()}
-    assert {r.doc_id for r in jaccard_join.keep_one_of_each(documents).collect()} == set(name.values())
+    assert found == expected
+    assert {r.doc_id for r in jaccard_join.keep_one_of_each(documents).collect()} == {name for _, name in expected.values()}
     assert jaccard_join.group_similar(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [2_000, jaccard_join.BLOCK_SHINGLES])
+def test_large_families_around_the_limit(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
+    r = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(260):
+        words = list(base)
+        for _ in range(r.choice([1, 2, 2, 3, 4])):
+            words[r.randrange(100)] = f"changed{r.randrange(3)}"
+        texts.append((i, " ".join(words)))
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    expected = linked(documents.collect())
+    assert 5 < len({name for _, name in expected.values()}) < 200
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in jaccard_join.group_similar(documents).collect()} == expected
+
+
 def test_mix_meets_its_targets(documents):
     sizes, plan = mixing.mix(documents)
     plans = {r.plan.source: r.plan for r in plan.collect()}
