@@ -106,8 +106,10 @@ def quantile_buckets(df: DataFrame, col: str, out_col: str, buckets: int) -> Dat
         cuts = sorted(set(df.approxQuantile(col, probs, 1 / (4 * buckets))))
     if not cuts:
         return df.withColumn(out_col, F.lit(0.0))
-    return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=col, outputCol=out_col,
-                      handleInvalid="keep").transform(df)
+    bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=col, outputCol=out_col,
+                          handleInvalid="keep").transform(df)
+    # NULL keys come first, as in an ascending sort.
+    return bucketed.withColumn(out_col, F.when(F.col(col).isNull(), -1.0).otherwise(F.col(out_col)))
 
 
 def first_rows_by_hash(df: DataFrame, n: int, hash_col: str, tiebreak: Sequence[str],
@@ -149,7 +151,7 @@ def first_rows(df: DataFrame, n: int, hash_col: str, tiebreak: Sequence[str]) ->
 
 def row_index(df: DataFrame, order_by: str, index_col: str = "row_index",
               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Number rows ``0 .. N-1`` along a numeric column, ascending; ties in any order.
+    """Number rows ``0 .. N-1`` along a numeric column, ascending, NULLs first; ties in any order.
 
     Distinct rows are checkpointed once, cut into quantile buckets of about
     ``rows_per_bucket`` rows, and numbered within each bucket by a window whose

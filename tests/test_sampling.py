@@ -33,6 +33,14 @@ def test_row_index_is_gap_free_and_ordered(spark, parts):
     assert [k for _, k in got] == sorted(k for k, _ in rows)
 
 
+@pytest.mark.parametrize("rows_per_bucket", [10, 1_000])
+def test_row_index_puts_null_keys_first(spark, rows_per_bucket):
+    rows = [(k if k % 4 else None, k) for k in range(80)]
+    df = spark.createDataFrame(rows, "k long, y int")
+    got = sorted((r.row_index, r.k) for r in row_index(df, "k", rows_per_bucket=rows_per_bucket).collect())
+    assert got == list(enumerate([None] * 20 + [k for k, _ in rows if k is not None]))
+
+
 @pytest.mark.parametrize("n", [0, 1, 37, 500, 10_000])
 def test_sample_exact_matches_brute_force(spark, n):
     rows = rows_with_copies(400, hot=50)
