@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import math
-import re
+import time
+import uuid
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -33,14 +32,15 @@ from shiprisk.operators.sampling import assign_folds, oversample_minority, split
 from shiprisk.operators.tuning import cross_validate
 from shiprisk.operators.validate import conform_orders, domain_vocabulary, reject_reason, validate_orders
 from shiprisk.plans.sampling import KEYED_TRAINING_ROWS_SQL, oversample_sql
-from shiprisk.session import work_path
+from shiprisk.session import ensure_checkpoint_dir, work_path
 from shiprisk.sources.models import load_pipeline, load_search, save_pipeline, save_search
+from shiprisk.sources.records import add_records, read_records
 from shiprisk.sources.tables import order_lines, read_table
 from shiprisk.spec import DEFAULT_SPEC, FeatureSpec
 
 SPEC = DEFAULT_SPEC
 KEY, LABEL = SPEC.key, SPEC.label
-STORE_VERSION = "v2"
+STORE_VERSION = "v3"
 SCORE_COLUMNS = (KEY, LABEL, "probability", "prediction")
 FOREST_PARAMS = {"numTrees": "num_trees", "maxDepth": "max_depth", "maxBins": "max_bins"}
 BOOSTED_PARAMS = {"maxDepth": "max_depth", "maxBins": "max_bins", "maxIter": "max_iter", "stepSize": "step_size"}
@@ -262,33 +262,34 @@ def fingerprint(rows: DataFrame) -> str:
     return hashlib.sha1(f"{STORE_VERSION}|{r['n']}|{r['s']}".encode()).hexdigest()[:16]
 
 
-def store_path(spark: SparkSession, rows: DataFrame, name: str) -> str:
-    return work_path(spark, "models", fingerprint(rows), name)
+SEARCH_SCHEMA = "folder string, saved_at double"
 
 
-def tuned_search(spark: SparkSession, tables_dir: str, kind: str, refit: bool = False) -> tuple[CrossValidatorModel, DataFrame]:
+def tuned_search(spark: SparkSession, tables_dir: str, kind: str, refit: bool = False,
+                 grid: dict[str, list] | None = None) -> tuple[CrossValidatorModel, DataFrame]:
     """The tuned search of ``kind`` (``forest`` or ``boosted``) and the test rows.
 
-    Loaded from the model store when a search of the same rows is there, else run
-    and saved there.
+    The latest search of the same rows and grid is loaded from the model store. If there
+    is none, or with ``refit``, a search runs first and is saved there, in a folder of its
+    own. Fits of a search that was interrupted before it was saved are not repeated.
     """
+    ensure_checkpoint_dir(spark)
     train, test = train_test(spark, tables_dir)
-    grid = ml.FOREST_GRID if kind == "forest" else ml.BOOSTED_GRID
+    classifier, full_grid = ((ml.random_forest(SPEC), ml.FOREST_GRID) if kind == "forest"
+                             else (ml.boosted_trees(SPEC), ml.BOOSTED_GRID))
+    grid = grid or full_grid
     # The store key covers the training rows, the grid and the search settings.
     settings = hashlib.sha1(repr((kind, sorted(grid.items()), ml.SEED, 5)).encode()).hexdigest()[:8]
-    path = store_path(spark, model_rows(spark, tables_dir), f"tuned_{kind}_{settings}")
-    if not refit:
-        try:
-            return load_search(path), test
-        except (AnalysisException, Py4JJavaError) as error:
-            if not re.search("PATH_NOT_FOUND|does not exist", str(error)):
-                raise
-    classifier, grid = ((ml.random_forest(SPEC), ml.FOREST_GRID) if kind == "forest"
-                        else (ml.boosted_trees(SPEC), ml.BOOSTED_GRID))
-    cv_model = cross_validate(assign_folds(train, KEY, 5), classifier, grid, SPEC)
-    save_search(cv_model, path)
-    save_pipeline(ml.best_model(cv_model), path + "_best")
-    return load_search(path), test
+    store = work_path(spark, "models", fingerprint(model_rows(spark, tables_dir)), f"tuned_{kind}_{settings}")
+    saved = read_records(spark, f"{store}/saved", SEARCH_SCHEMA)
+    if refit or not saved:
+        cv_model = cross_validate(assign_folds(train, KEY, 5), classifier, grid, SPEC,
+                                  progress=f"{store}/fits-{len(saved)}")
+        folder = f"{store}/search-{uuid.uuid4().hex}"
+        save_search(cv_model, folder)
+        saved = [(folder, time.time())]
+        add_records(spark, f"{store}/saved", saved, SEARCH_SCHEMA)
+    return load_search(max(saved, key=lambda r: r[1])[0]), test
 
 
 def _test_auc(model: PipelineModel, test: DataFrame) -> float | None:
@@ -298,8 +299,8 @@ def _test_auc(model: PipelineModel, test: DataFrame) -> float | None:
 def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best forest of the grid by 5-fold mean AUC, and its refit's AUC on the test rows.
 
-    Always runs the whole search (every candidate on every fold) and refreshes the
-    model store with it.
+    Runs the whole search (every candidate on every fold), going on from an interrupted
+    one, and adds it to the model store.
     """
     cv_model, test = tuned_search(spark, tables_dir, "forest", refit=True)
     best = next(r for r in ml.search_report(cv_model, FOREST_PARAMS) if r[-1])
@@ -310,8 +311,8 @@ def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tune_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best boosted-tree model of the grid by 5-fold mean AUC, and its refit's AUC on the test rows.
 
-    Always runs the whole search (every candidate on every fold) and refreshes the
-    model store with it.
+    Runs the whole search (every candidate on every fold), going on from an interrupted
+    one, and adds it to the model store.
     """
     cv_model, test = tuned_search(spark, tables_dir, "boosted", refit=True)
     best = next(r for r in ml.search_report(cv_model, BOOSTED_PARAMS) if r[-1])

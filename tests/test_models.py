@@ -96,6 +96,35 @@ def test_small_search_saves_and_reloads(spark, tables, scratch):
     assert p1 == p2
 
 
+def test_interrupted_search_goes_on_from_finished_fits(spark, tables, scratch):
+    from pathlib import Path
+
+    from shiprisk.operators.sampling import assign_folds
+    from shiprisk.sources.records import read_records
+    train, _ = training.train_test(spark, tables)
+    rows, grid = assign_folds(train, "order_item_id", 2), {"maxDepth": [2, 3], "maxIter": [1, 2]}
+    progress = f"{scratch}/fits"
+    first = cross_validate(rows, ml.boosted_trees(), grid, folds=2, progress=progress)
+    finished = sorted(Path(progress).iterdir())
+    assert len(finished) == 4
+    # One fit is missing, as after an interruption.
+    finished[0].rename(f"{scratch}/{finished[0].name}")
+    assert read_records(spark, f"{progress}/{finished[0].name.split('-')[0]}", "auc double") == []
+    again = cross_validate(rows, ml.boosted_trees(), grid, folds=2, progress=progress)
+    assert set(finished[1:]) < set(Path(progress).iterdir()) and len(list(Path(progress).iterdir())) == 4
+    assert again.avgMetrics == pytest.approx(first.avgMetrics, abs=1e-9)
+
+
+def test_saved_search_is_loaded_and_refit_adds_another(spark, tables):
+    grid = {"maxDepth": [2], "maxIter": [1, 2]}
+    first, test = training.tuned_search(spark, tables, "boosted", refit=True, grid=grid)
+    loaded, _ = training.tuned_search(spark, tables, "boosted", grid=grid)
+    assert loaded.uid == first.uid
+    second, _ = training.tuned_search(spark, tables, "boosted", refit=True, grid=grid)
+    assert second.uid != first.uid
+    assert second.avgMetrics == pytest.approx(first.avgMetrics, abs=1e-9)
+
+
 def test_screen_features_candidates_and_importances(spark, tables):
     rows = {r.feature: r.importance for r in training.screen_features(spark, tables).collect()}
     assert sum(rows.values()) == pytest.approx(1.0, abs=1e-9) and min(rows.values()) >= 0
