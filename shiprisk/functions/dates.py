@@ -17,25 +17,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ORDER_TIME_REGEX = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
-ORDER_TIME_FORMAT = "M/d/yyyy H:mm"
+ORDER_TIME_FORMAT = "M/d/yyyy H:mmX"
 
 
 def _col(text: Column | str) -> Column:
     return F.col(text) if isinstance(text, str) else text
 
 
-def _session_time(text: Column) -> Column:
-    """The order time as a wall-clock time in the session zone, NULL when it is not one."""
-    return F.when(text.rlike(ORDER_TIME_REGEX), F.try_to_timestamp(text, F.lit(ORDER_TIME_FORMAT)))
-
-
 def parse_order_time(text: Column | str) -> Column:
     """Timestamp of a month-first order time taken as UTC, or NULL when the text is not one."""
-    # Parsed in the session zone, then moved so that the same wall-clock time is read as UTC.
-    return F.from_utc_timestamp(_session_time(_col(text)), F.current_timezone())
+    text = _col(text)
+    # With the zone in the text, times that the session's zone skips or repeats keep their hour.
+    return F.when(text.rlike(ORDER_TIME_REGEX), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(ORDER_TIME_FORMAT)))
 
 
 def order_month(text: Column | str) -> Column:
     """Month 1-12 of a month-first order time, NULL when the text does not parse."""
     text = _col(text)
-    return F.when(_session_time(text).isNotNull(), F.substring_index(text, "/", 1).cast("int"))
+    return F.when(parse_order_time(text).isNotNull(), F.substring_index(text, "/", 1).cast("int"))

@@ -22,6 +22,9 @@ KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 # empty field stays empty text. With Spark's default (empty) marker both become NULL.
 NULL_MARKER = "\u0000null\u0000"
 READ_OPTIONS = {**KEEP_SPACES, "nullValue": NULL_MARKER, "header": "true"}
+# Text may hold line breaks, so files are read whole; the writer keeps each file small.
+WHOLE_FILES = {**READ_OPTIONS, "multiLine": "true"}
+ROWS_PER_FILE = 500_000
 CORRUPT_COLUMN = "_corrupt_line"
 
 
@@ -34,7 +37,7 @@ def snake_name(heading: str, known: dict[str, str] = EXPORT_HEADINGS) -> str:
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headered CSV folder; infer types unless a schema is given; snake-case the headings."""
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**WHOLE_FILES)
     df = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", "true").csv(path)
     return df.toDF(*[snake_name(c) for c in df.columns])
 
@@ -44,12 +47,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, headings: dic
     out = df.coalesce(1) if single_file else df
     if headings:
         out = out.toDF(*[headings.get(c, c) for c in out.columns])
-    out.write.mode("overwrite").options(header="true", **KEEP_SPACES).csv(path)
+    limit = {} if single_file else {"maxRecordsPerFile": ROWS_PER_FILE}
+    out.write.mode("overwrite").options(header="true", **KEEP_SPACES, **limit).csv(path)
 
 
 def read_csv_as(spark: SparkSession, path: str, like: T.StructType) -> DataFrame:
     """Read a headered CSV folder back with the column names and types of ``like``."""
-    return spark.read.options(**READ_OPTIONS).schema(like).csv(path)
+    return spark.read.options(**WHOLE_FILES).schema(like).csv(path)
 
 
 def declared_headings() -> list[str]:

@@ -122,3 +122,23 @@ def test_ingest_keeps_every_line(spark, scratch):
     good = ingest_export(spark, f"{scratch}/in.csv", f"{scratch}/good", f"{scratch}/bad", schema, ["a", "b"])
     assert sorted(map(tuple, good.collect())) == [(1, 2), (5, 6)]
     assert sorted(r.line for r in spark.read.parquet(f"{scratch}/bad").collect()) == sorted(lines[2:6])
+
+
+def test_order_time_keeps_its_hour_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([("3/12/2017 2:30",), ("11/5/2017 1:30",), ("2/30/2017 1:00",)], "t string")
+        seconds = [r[0] for r in rows.select(F.unix_seconds(parse_order_time("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seconds == [1489285800, 1509845400, None]
+
+
+def test_csv_text_with_line_breaks_comes_back_unchanged(spark, scratch):
+    from shiprisk.sources.csv import csv_scan, read_csv_as, write_csv
+    rows = [(1, "two\nlines"), (2, " spaced "), (3, ""), (4, None), (5, 'a "quote"\r\nand, comma')]
+    table = spark.createDataFrame(rows, "id int, note string")
+    write_csv(table, f"{scratch}/notes")
+    assert sorted(map(tuple, read_csv_as(spark, f"{scratch}/notes", table.schema).collect())) == rows
+    assert sorted(map(tuple, csv_scan(spark, f"{scratch}/notes").collect())) == rows
