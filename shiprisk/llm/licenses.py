@@ -1,14 +1,16 @@
 """Finding license statements in texts by how well known wordings help to compress them.
 
-A block of text around a license word is compressed alone and then with each template as a
-raw zstandard dictionary. The templates that save the most are the likely licenses. The best
-few are then aligned word by word with the block, and count only if the wording differs in
-at most a tenth of the template's words.
+A template may fit where most of its words stand around a license word. The block around
+that word is compressed with each such template as a raw zstandard dictionary, and the
+templates are aligned with the block word by word, those that compress it best first. A
+wording counts if it differs in at most a tenth of the template's words; the one that shares
+the most words with the text names the license.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -49,7 +51,11 @@ TEMPLATES = {
 #: Every template holds one of these.
 CUE = r"(?i)licen[sc]e|permission is hereby|redistribution and use"
 _WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
-TRIED = 4
+
+
+def allowed(wording: list[str]) -> int:
+    """How many words of a statement may differ from the wording."""
+    return len(wording) // 10
 
 
 class LicenseFinder:
@@ -57,12 +63,17 @@ class LicenseFinder:
 
     def __init__(self, templates: dict[str, list[str]]):
         self.templates = []
+        #: Templates by each word that a statement may begin with when the words before it are missing.
+        self.openings = defaultdict(set)
         for name, texts in templates.items():
             for text in texts:
                 known = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 packer = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
-                self.templates.append((name, _WORD.findall(text.lower()), packer))
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
+                wording = _WORD.findall(text.lower())
+                for word in wording[: 1 + allowed(wording)]:
+                    self.openings[word].add(len(self.templates))
+                self.templates.append((name, wording, packer))
+        self.longest = max(len(t[1]) + allowed(t[1]) for t in self.templates)
         self.reach = 2 * max(len(t) for texts in templates.values() for t in texts)
 
     def find(self, text: str) -> list[tuple[str, int, int, int]]:
@@ -79,28 +90,38 @@ class LicenseFinder:
         return found
 
     def _confirm(self, block: str, cue: int) -> tuple[str, int, int, int] | None:
-        """The best template whose wording covers the cue."""
-        body = block.lower().encode()
-        alone = len(self.plain.compress(body))
-        ranked = sorted(((alone - len(t[2].compress(body)), k) for k, t in enumerate(self.templates)), reverse=True)
+        """The template that shares the most words with a statement around the cue."""
         words = list(_WORD.finditer(block))
         folded = [w.group().lower() for w in words]
+        near = next((i for i, w in enumerate(words) if w.end() > cue), 0)
+        places = self._places(folded, near)
+        if not places:
+            return None
+        body = block.lower().encode()
         best = None
-        for saved, k in ranked[:TRIED]:
+        for k in sorted(places, key=lambda k: (len(self.templates[k][2].compress(body)), k)):
             name, wording, _ = self.templates[k]
-            for first in self._starts(words, folded, wording, cue):
-                part = folded[first : first + len(wording) + len(wording) // 10]
+            if best and len(wording) < best[0][0]:  # too short to share more words
+                continue
+            for first in places[k]:
+                part = folded[first : first + len(wording) + allowed(wording)]
                 runs = [m for m in SequenceMatcher(None, wording, part, autojunk=False).get_matching_blocks() if m.size]
                 same, last = sum(m.size for m in runs), runs[-1].b + runs[-1].size
                 differing = max(len(wording), last) - same
-                if saved > 0 and differing * 10 <= len(wording) and (best is None or (same, -differing) > best[0]):
+                if differing <= allowed(wording) and first + last > near and (best is None or (same, -differing) > best[0]):
                     best = (same, -differing), (name, words[first].start(), words[first + last - 1].end(), differing)
         return best and best[1]
 
-    def _starts(self, words: list[re.Match], folded: list[str], wording: list[str], cue: int) -> list[int]:
-        """Places before the cue where the wording may begin: at its first or second word."""
-        near = next((i for i, w in enumerate(words) if w.end() > cue), 0)
-        return [i for i in range(max(0, near - len(wording) - len(wording) // 10), near + 1) if folded[i] in wording[:2]]
+    def _places(self, folded: list[str], near: int) -> dict[int, list[int]]:
+        """For each template that may cover the word ``near``, where its wording may begin."""
+        places = defaultdict(list)
+        for first in range(max(0, near - self.longest), near + 1):
+            for k in self.openings.get(folded[first], ()) if folded else ():
+                wording = self.templates[k][1]
+                part = set(folded[first : first + len(wording) + allowed(wording)])
+                if sum(word in part for word in wording) >= len(wording) - allowed(wording):
+                    places[k].append(first)
+        return places
 
 
 def find_licenses(documents: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:

@@ -191,3 +191,11 @@ def test_licenses_allow_small_differences(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: (r.license, texts[r.doc_id][r.start : r.end]) for r in licenses.find_licenses(rows).collect()}
     assert found == {0: ("Apache-2.0", "Licensed under the Apache License, Version 2.0"), 4: ("MIT", "RELEASED under\nthe MIT license")}
+
+
+def test_short_statement_among_long_ones_is_found():
+    texts = licenses.TEMPLATES
+    # An invented notice that names several licenses close together.
+    notice = ". ".join(["Maps are licensed under CC BY 4.0", texts["GPL-3.0"][1], texts["Apache-2.0"][0], texts["BSD-3-Clause"][1], texts["MIT"][2]])
+    found = [hit[0] for hit in licenses.LicenseFinder(texts).find(notice)]
+    assert found == ["CC-BY-4.0", "GPL-3.0", "Apache-2.0", "BSD-3-Clause", "MIT"]
