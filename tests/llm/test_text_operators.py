@@ -199,3 +199,17 @@ def test_short_statement_among_long_ones_is_found():
     notice = ". ".join(["Maps are licensed under CC BY 4.0", texts["GPL-3.0"][1], texts["Apache-2.0"][0], texts["BSD-3-Clause"][1], texts["MIT"][2]])
     found = [hit[0] for hit in licenses.LicenseFinder(texts).find(notice)]
     assert found == ["CC-BY-4.0", "GPL-3.0", "Apache-2.0", "BSD-3-Clause", "MIT"]
+
+
+def test_every_template_is_found(spark):
+    rows = [(f"{name} {i}", f"Some words. {text}. More words.") for name, texts in licenses.TEMPLATES.items() for i, text in enumerate(texts)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((key, key.split()[0]) for key, _ in rows)
+    assert {"LicenseRef-All-rights-reserved", "LGPL-2.1", "AGPL-3.0", "MPL-2.0", "ISC", "CC0-1.0"} <= {r.license for r in found}
+    own = licenses.find_licenses(spark.createDataFrame([(1, "Free for all uses")], "doc_id long, text string"), {"Own": ["free for all uses"]})
+    assert [r.license for r in own.collect()] == ["Own"]
+
+
+def test_a_license_without_its_version_is_not_given_one():
+    finder = licenses.LicenseFinder(licenses.TEMPLATES)
+    assert finder.find("Distributed under the terms of the GNU Lesser General Public License of old.") == []
