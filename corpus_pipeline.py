@@ -19,8 +19,8 @@ def apply_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def apply_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return quality_classifier.keep_by_score(docs, read_table(spark, tables_dir, "labels"))
+    """Drop documents that the quality classifier rejects; it learns from the whole table, bad documents included."""
+    return quality_classifier.keep_by_score(docs, read_table(spark, tables_dir, "labels"), read_table(spark, tables_dir, "documents"))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

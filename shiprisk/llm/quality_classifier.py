@@ -88,6 +88,8 @@ def fit_rules(
         rules = sorted(set().union(*(tree_rules(tree, FEATURES) for tree in forest.trees)))
         if not rules:
             return RuleEnsemble(_log_odds(sizes))
+        # A penalty above the share of the rarer kind would drop every rule.
+        penalty = min(penalty, 0.1 * min(sizes.values()) / sum(sizes.values()))
         truth = F.array(*[holds(rule).cast("double") for rule in rules])
         table = known.select("label", array_to_vector(truth).alias("rules"))
         fit = LogisticRegression(featuresCol="rules", elasticNetParam=1.0, regParam=penalty, maxIter=40, standardization=False).fit(table)
@@ -121,9 +123,13 @@ def classify(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, RuleEn
     return stats.select("doc_id", "held_out", model.score().alias("score")), model
 
 
-def keep_by_score(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that score well, with all their columns."""
-    _, model = classify(documents, labels)
+def keep_by_score(documents: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """The rows of ``documents`` that score well, with all their columns.
+
+    The model learns from the labelled rows of ``examples``, by default ``documents`` itself.
+    Documents that an earlier filter left over hold few bad ones to learn from, or none.
+    """
+    _, model = classify(documents if examples is None else examples, labels)
     return rows_with_counts(documents).withColumns(ratios()).where(model.score() >= THRESHOLD).select("row.*")
 
 

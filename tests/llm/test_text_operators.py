@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shiprisk.llm import jaccard_join, language_model, licenses, mixing, quality_classifier, quality_rules
 from shiprisk.llm import token_counts, token_files, vector_search
 from shiprisk.llm.sentencepieces import piece_model
@@ -124,6 +125,27 @@ def test_rules_and_classifier_tell_noise_from_text(spark):
     assert quality_classifier.keep_by_score(documents, nothing).count() == 1200
 
 
+def test_classifier_stage_learns_from_documents_that_were_filtered_out(spark, scratch):
+    r = random.Random(6)
+    # Invented texts: every fourth one is symbol noise. Labels cover the first 1200.
+    texts = [" ".join(f"w{r.randrange(99)}" + ("###" if i % 4 == 0 else "") for _ in range(30)) for i in range(1600)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    documents.where("doc_id < 1200").selectExpr("doc_id", "int(doc_id % 4 != 0) quality").write.parquet(f"{scratch}/labels.parquet")
+    left = documents.where("doc_id % 4 != 0 or doc_id >= 1200")
+    kept = {r.doc_id for r in corpus_pipeline.apply_classifier(spark, left, scratch).collect()}
+    assert kept == {i for i in range(1600) if i % 4}
+
+
+def test_few_bad_examples_are_enough(spark):
+    r = random.Random(7)
+    # Invented texts: one in a thousand is symbol noise and labelled bad.
+    texts = [" ".join(f"w{r.randrange(99)}" + ("###" if i % 1000 == 0 else "") for _ in range(30)) for i in range(12_000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 1000 != 0) quality")
+    assert quality_classifier.keep_by_score(documents, labels).count() == 11_988
+
+
 def test_bound_is_exact():
     assert quality_rules.within_limit(0, 59, 0.05, 0.05) and not quality_rules.within_limit(0, 58, 0.05, 0.05)
 
