@@ -104,11 +104,18 @@ def tokenized(documents: DataFrame, tokenizer_file: str, cuts: tuple[int, ...] =
     return documents.select("doc_id", "text").mapInArrow(encode, "part bigint, doc_id bigint, ids binary")
 
 
+def training_pieces(tokens: DataFrame, ids: int = 1024) -> list[bytes]:
+    """``ids`` ids in a row of each document, from a place that a hash of its id chooses; shorter documents whole."""
+    places = F.greatest(F.floor(F.length("ids") / 4) - ids, F.lit(0)) + 1
+    first = 1 + 4 * F.pmod(F.xxhash64("doc_id", F.lit("piece")), places)
+    return [bytes(r.piece) for r in tokens.select(F.substring("ids", first.cast("int"), F.lit(4 * ids)).alias("piece")).toLocalIterator()]
+
+
 def write_files(documents: DataFrame, folder: str, tokenizer_file: str, docs_per_file: int = 20_000, sample: int = 2_000) -> tuple[DataFrame, bytes]:
     """Write token files of about ``docs_per_file`` documents below ``folder``; returns their list and the dictionary.
 
     The list has ``part, path, docs, tokens``; parts ascend with the ids. The dictionary is
-    trained on about ``sample`` documents, chosen by a hash of their id. Rows with a NULL id
+    trained on a piece of each of about ``sample`` documents, chosen by a hash of their id. Rows with a NULL id
     are written first, as id -2^63; rows that share an id stand next to each other. A task
     that runs again writes its own file anew, and the list names the one that counts.
     """
@@ -118,8 +125,7 @@ def write_files(documents: DataFrame, folder: str, tokenizer_file: str, docs_per
     cuts = ids.approxQuantile("doc_id", [k * docs_per_file / n for k in range(1, -(-n // docs_per_file))], 0.1 * docs_per_file / max(n, docs_per_file)) if n > docs_per_file else []
     cuts = tuple(sorted({int(c) for c in cuts}))
     picked = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(n, 1))) < sample)
-    serialized = [bytes(r.ids)[:4096] for r in tokenized(picked, tokenizer_file).select(F.substring("ids", 1, 4096).alias("ids")).toLocalIterator()]
-    dictionary = train_dictionary(serialized)
+    dictionary = train_dictionary(training_pieces(tokenized(picked, tokenizer_file)))
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(folder)
         system.create_dir(root, recursive=True)

@@ -174,6 +174,15 @@ def test_token_files_give_the_ids_back(documents, tokenizers, scratch):
         start += len(ids)
 
 
+def test_dictionary_pieces_come_from_all_parts(spark):
+    ids = np.arange(5000, dtype="<u4")
+    rows = spark.createDataFrame([(i, bytearray(ids[: 5000 if i else 7].tobytes())) for i in range(60)], "doc_id long, ids binary")
+    short, *pieces = sorted((np.frombuffer(p, "<u4") for p in token_files.training_pieces(rows)), key=len)
+    assert short.tolist() == list(range(7))
+    assert all(p.tolist() == list(range(p[0], p[0] + 1024)) for p in pieces)
+    assert min(p[0] for p in pieces) < 1000 and max(p[-1] for p in pieces) > 4000
+
+
 def test_separator_scan_counts_across_blocks(documents, tokenizers, scratch):
     path = f"{tokenizers}/word_bpe_49k.json"
     groups = token_counts.write_flat(documents, scratch, path)
