@@ -1,10 +1,9 @@
 """A word-pair language model in a compact trie, and text scores from it.
 
 The trie has two levels: words, and the words seen after each. It is split into shards by the
-first word. Both levels hold sorted hashes in Elias-Fano halves: the upper half of a key leads
-to a pair of monotone pointers, and only the lower halves in between are stored and searched.
-For the second level the upper half is the first word's place, so a successor's key is
-relative to its context. Probabilities are quantised to 16 bits on a log scale. Levels are
+first word. The first level holds whole sorted hashes, found by way of an index over their upper
+16 bits. Each word has a pair of monotone pointers into the second level, where only 32 bits
+of a successor's hash are stored, since its key is relative to its context. Probabilities are quantised to 16 bits on a log scale. Levels are
 plain arrays that scoring tasks map into memory, so that all tasks of a machine share them.
 
 Probabilities use absolute discounting: ``p(w | v) = max(c(vw) - D, 0) / c(v) + b(v) p(w)``.
