@@ -70,11 +70,11 @@ def text_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     return (_LOWER[data] if lower else data), offsets - offsets[0]
 
 
-def segment(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text; ``lower`` folds A-Z first."""
+def segment(texts: pa.Array, lower: bool = False, word_byte: np.ndarray = _WORD_BYTE) -> Words:
+    """Find the words of every text; ``lower`` folds A-Z first. ``word_byte`` says for each byte whether words hold it."""
     data, offsets = text_bytes(texts, lower)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _WORD_BYTE[data]
+    inside[1:-1] = word_byte[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     full = offsets[:-1][np.diff(offsets) > 0]
