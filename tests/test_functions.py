@@ -106,7 +106,24 @@ def test_feed_lines_with_text_after_the_object_are_corrupt(spark):
     decoded = decode_orders(rows, keep=("k",))
     assert [r.corrupt for r in decoded.orderBy("k").collect()] == [False, False, True, True, True, True, False, False]
     plan = decoded.where("not corrupt and category_id > 1 and type = 'CASH'")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1 or plan.count("JsonToStructs") == 1
+    # One parse for every line and one for numbers in text fields; the filter repeats neither.
+    assert plan.count("from_json") == 2
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    # Lines invented for this test: numbers where text belongs, among strings that look like members.
+    lines = {
+        '{"Type":2.50,"Category Id":3}': ("2.50", None, 3, False),
+        '{"Type":1e2,"Order Region":-0.10,"Category Id":3}': ("1e2", "-0.10", 3, False),
+        '{"x":{"Type":7.70},"note":"\\"Type\\": 1.10, 5","Type": 12345678901234567890.0}': ("12345678901234567890.0", None, None, False),
+        '{"Type":"2.50","Order Region":"a 1.0 b","Category Id":2.0}': ("2.50", "a 1.0 b", None, True),
+        '{"Type":2.50,"Order Region":"it is 3.10"': (None, None, None, True),
+        "{'Type':'A'}": (None, None, None, True),
+        '{"Type":"it\'s","Category Id":1}': ("it's", None, 1, False),
+        '{"Type":3.0,"note":"' + "5 x " * 20_000 + '"}': ("3.0", None, None, False),
+    }
+    rows = decode_orders(spark.createDataFrame(list(enumerate(lines)), "k int, value string"), keep=("k",)).orderBy("k")
+    assert [(r.type, r.order_region, r.category_id, r.corrupt) for r in rows.collect()] == list(lines.values())
 
 
 def test_ingest_keeps_every_line(spark, scratch):
