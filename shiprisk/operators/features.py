@@ -9,6 +9,8 @@ a category the fit never saw raises, so callers route such rows aside first.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,15 +18,18 @@ from pyspark.sql import functions as F
 
 from shiprisk.spec import DEFAULT_SPEC, FeatureSpec
 
-MAX_CATEGORIES = 100_000  # vocabularies are collected to the driver only below this size
+MAX_INLINE_CATEGORIES = 10_000  # larger vocabularies are joined instead of written into the plan
+
 
+def category_counts(df: DataFrame, cols: list[str], weight: str | None = None) -> DataFrame:
+    """``(column_name, value, n)`` for every non-NULL value of several columns, in one pass.
 
-def category_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """``(column_name, value, n)`` for every non-NULL value of several columns, in one pass."""
-    stacked = df.select(F.explode(F.array(*[
+    ``n`` counts rows, or sums the column ``weight``.
+    """
+    stacked = df.select((F.col(weight) if weight else F.lit(1)).alias("_n"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
-    ])).alias("kv")).select("kv.column_name", "kv.value").where(F.col("value").isNotNull())
-    return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    ])).alias("kv")).select("_n", "kv.column_name", "kv.value").where(F.col("value").isNotNull())
+    return stacked.groupBy("column_name", "value").agg(F.sum("_n").alias("n"))
 
 
 def index_categories(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -45,26 +50,36 @@ def feature_stages(spec: FeatureSpec = DEFAULT_SPEC) -> list:
     return [indexer, encoder, assembler]
 
 
-def fit_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> PipelineModel:
-    """Fit the encoding stages on ``df`` (vocabularies come from these rows only)."""
-    return Pipeline(stages=feature_stages(spec)).fit(df)
+def fit_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, weight: str | None = None) -> PipelineModel:
+    """Fit the encoding stages on ``df`` (vocabularies come from these rows only).
 
+    With ``weight``, a column, each row counts so often towards its categories' frequencies.
+    """
+    stages = feature_stages(spec)
+    if weight is not None:
+        counts = category_counts(df, list(spec.categorical), weight).orderBy(F.col("n").desc(), "value").collect()
+        stages[:1] = [StringIndexerModel.from_labels([r.value for r in counts if r.column_name == c], inputCol=c,
+                                                     outputCol=spec.index_col(c), handleInvalid="error")
+                      for c in spec.categorical]
+    return Pipeline(stages=stages).fit(df)
 
-def find_indexer(model: PipelineModel) -> StringIndexerModel:
+
+def indexers(model: PipelineModel) -> Iterator[StringIndexerModel]:
+    """The fitted indexers among the stages of ``model`` and of pipelines within it."""
     for stage in model.stages:
-        if isinstance(stage, StringIndexerModel):
-            return stage
         if isinstance(stage, PipelineModel):
-            found = find_indexer(stage)
-            if found is not None:
-                return found
-    return None
+            yield from indexers(stage)
+        elif isinstance(stage, StringIndexerModel):
+            yield stage
 
 
 def vocabularies(model: PipelineModel, spec: FeatureSpec = DEFAULT_SPEC) -> dict[str, list[str]]:
     """Fitted categories per categorical column, index order."""
-    indexer = find_indexer(model)
-    return dict(zip(spec.categorical, [list(labels) for labels in indexer.labelsArray]))
+    found = {}
+    for indexer in indexers(model):
+        cols = indexer.getInputCols() if indexer.isSet(indexer.inputCols) else [indexer.getInputCol()]
+        found |= {c: list(labels) for c, labels in zip(cols, indexer.labelsArray)}
+    return {c: found[c] for c in spec.categorical}
 
 
 def slot_layout(spark: SparkSession, model: PipelineModel, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -80,11 +95,18 @@ def slot_rows(model: PipelineModel, spec: FeatureSpec = DEFAULT_SPEC) -> list[tu
     return rows
 
 
-def known_categories(df: DataFrame, model: PipelineModel, spec: FeatureSpec = DEFAULT_SPEC) -> F.Column:
-    """True when every categorical input is a category the model was fitted on."""
-    cond = F.lit(True)
-    for col, labels in vocabularies(model, spec).items():
-        if len(labels) > MAX_CATEGORIES:
-            raise ValueError(f"vocabulary of {col} too large to inline: {len(labels)}")
-        cond = cond & F.col(col).isin(labels)
-    return F.coalesce(cond, F.lit(False))
+def with_known_categories(df: DataFrame, vocabulary: dict[str, list[str]],
+                          max_inline: int = MAX_INLINE_CATEGORIES) -> tuple[DataFrame, dict[str, F.Column]]:
+    """``df``, and for each column of ``vocabulary`` whether its value is one of the fitted categories.
+
+    Large vocabularies are joined, which adds a column to ``df`` for each. NULL is never known.
+    """
+    flags = {}
+    for i, (col, labels) in enumerate(vocabulary.items()):
+        if len(labels) <= max_inline:
+            flags[col] = F.coalesce(F.col(col).isin(labels), F.lit(False))
+            continue
+        side = df.sparkSession.createDataFrame([(v, True) for v in labels], f"_value{i} string, _known{i} boolean")
+        df = df.join(side, F.col(col) == F.col(f"_value{i}"), "left").drop(f"_value{i}")
+        flags[col] = F.coalesce(F.col(f"_known{i}"), F.lit(False))
+    return df, flags

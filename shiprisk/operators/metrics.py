@@ -3,7 +3,8 @@
 For class c: ``n_c`` rows are labelled c, ``p_c`` are predicted c, ``tp_c`` are both,
 ``N`` is the row count and ``w_c = n_c / N``. A ratio with a zero denominator
 counts as 0. All confusion-based metrics come from one aggregation of four
-counters; only one row per model reaches the driver, if any.
+counters; only one row per model reaches the driver, if any. A comparison of models first
+counts the rows with equal label, score and prediction, so each model scores them once.
 
 The exact ROC AUC groups rows by distinct score and sums
 ``pos * (neg_below + neg / 2) / (P * N)``, with ``neg_below`` a distributed prefix
@@ -13,13 +14,14 @@ sum; ties get half credit. The binned AUC is Spark ML's evaluator with at most
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.operators.ordering import prefix_sum
+from shiprisk.session import ensure_checkpoint_dir
 
 METRIC_COLUMNS = ("auc", "accuracy", "f1", "weighted_precision", "weighted_recall")
 
@@ -28,16 +30,21 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
 
 
-def confusion_summary(df: DataFrame, label: str, prediction: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``tp0``, ``tp1``, ``n0``, ``n1``, ``p0``, ``p1`` and ``total``, from one pass."""
+def _count(condition: Column, weight: str | None) -> Column:
+    """Rows that meet ``condition``, each counted ``weight`` times if that column is given."""
+    return F.count_if(condition) if weight is None else F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
+
+
+def confusion_summary(df: DataFrame, label: str, prediction: str, weight: str | None = None) -> DataFrame:
+    """``tp0``, ``tp1``, ``n0``, ``n1``, ``p0``, ``p1`` and ``total``, from one pass."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     aggs = [
-        F.count_if((y == 0) & (p == 0)).alias("tp0"), F.count_if((y == 1) & (p == 1)).alias("tp1"),
-        F.count_if(y == 0).alias("n0"), F.count_if(y == 1).alias("n1"),
-        F.count_if(p == 0).alias("p0"), F.count_if(p == 1).alias("p1"),
-        F.count(F.lit(1)).alias("total"),
+        _count((y == 0) & (p == 0), weight).alias("tp0"), _count((y == 1) & (p == 1), weight).alias("tp1"),
+        _count(y == 0, weight).alias("n0"), _count(y == 1, weight).alias("n1"),
+        _count(p == 0, weight).alias("p0"), _count(p == 1, weight).alias("p1"),
+        _count(F.lit(True), weight).alias("total"),
     ]
-    return df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
+    return df.agg(*aggs)
 
 
 def accuracy_expr() -> Column:
@@ -90,11 +97,11 @@ def weighted_recall(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return confusion_summary(df, label, prediction).select(recall_expr().alias("weighted_recall"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, weight: str | None = None) -> DataFrame:
     """Exact ROC AUC of ``score`` for class 1, ties counting 1/2; NULL when a class is absent."""
     y = F.col(label).cast("double")
     by_score = df.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("_s")).agg(
-        F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
+        _count(y == 1, weight).alias("_pos"), _count(y == 0, weight).alias("_neg"))
     ranked = prefix_sum(by_score, "_s", "_neg", "_neg_below")
     pos, neg = F.sum("_pos"), F.sum("_neg")
     credit = F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0))
@@ -114,10 +121,10 @@ def roc_auc_binned(df: DataFrame, label: str, score: str, num_bins: int = 1000)
     return spark.createDataFrame([(float(ev.evaluate(rows)),)], "auc double")
 
 
-def model_metrics(df: DataFrame, label: str, score: str, prediction: str) -> DataFrame:
+def model_metrics(df: DataFrame, label: str, score: str, prediction: str, weight: str | None = None) -> DataFrame:
     """One row: ``auc`` (exact), ``accuracy``, ``f1``, ``weighted_precision``, ``weighted_recall``."""
-    auc = roc_auc(df, label, score)
-    s = confusion_summary(df, label, prediction).select(
+    auc = roc_auc(df, label, score, weight)
+    s = confusion_summary(df, label, prediction, weight).select(
         accuracy_expr().alias("accuracy"), f1_expr().alias("f1"),
         precision_expr().alias("weighted_precision"), recall_expr().alias("weighted_recall"))
     # Two one-row results side by side: stack them and keep each column's value.
@@ -127,8 +134,15 @@ def model_metrics(df: DataFrame, label: str, score: str, prediction: str) -> Dat
 
 def compare_models(scored: Mapping[str, DataFrame], label: str, score: str, prediction: str) -> DataFrame:
     """Five metrics per model, one row per model, from each model's scored rows."""
-    out = None
+    counted = None
     for name, df in scored.items():
-        row = model_metrics(df, label, score, prediction).select(F.lit(name).alias("model"), *METRIC_COLUMNS)
+        rows = df.select(F.lit(name).alias("model"), *[F.col(c).cast("double").alias(c) for c in (label, score, prediction)])
+        counted = rows if counted is None else counted.unionByName(rows)
+    ensure_checkpoint_dir(counted.sparkSession)
+    counted = counted.groupBy(*counted.columns).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    out = None
+    for name in scored:
+        rows = counted.where(F.col("model") == name)
+        row = model_metrics(rows, label, score, prediction, "_n").select(F.lit(name).alias("model"), *METRIC_COLUMNS)
         out = row if out is None else out.unionByName(row)
     return out

@@ -8,6 +8,7 @@ the model. Every learner gets an explicit seed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -17,7 +18,7 @@ from pyspark.ml.tuning import CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.operators.features import feature_stages, known_categories, slot_rows, vocabularies
+from shiprisk.operators.features import feature_stages, fit_features, slot_rows, vocabularies, with_known_categories
 from shiprisk.spec import DEFAULT_SPEC, FeatureSpec
 
 SEED = 42
@@ -32,11 +33,13 @@ def random_forest(spec: FeatureSpec = DEFAULT_SPEC, num_trees: int = 20, max_dep
     """Bootstrapped Gini forest with automatic feature subsets.
 
     ``cacheNodeIds`` keeps each row's current node between levels instead of walking
-    every tree from its root again; it changes the cost of deep trees, not the model.
+    every tree from its root again, and with more memory for statistics a pass over the
+    rows splits more nodes. Both change the cost of deep trees, not the model.
     """
     return RandomForestClassifier(featuresCol=spec.features_col, labelCol=spec.label, numTrees=num_trees,
                                   maxDepth=max_depth, maxBins=max_bins, impurity="gini", bootstrap=True,
-                                  featureSubsetStrategy="auto", seed=seed, cacheNodeIds=True)
+                                  featureSubsetStrategy="auto", seed=seed, cacheNodeIds=True,
+                                  maxMemoryInMB=1024)
 
 
 def logistic(spec: FeatureSpec = DEFAULT_SPEC, max_iter: int = 50) -> LogisticRegression:
@@ -57,9 +60,17 @@ def labelled(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     return df.withColumn(spec.label, F.col(spec.label).cast("double"))
 
 
-def fit_pipeline(train: DataFrame, classifier, spec: FeatureSpec = DEFAULT_SPEC) -> PipelineModel:
-    """Fit encoding stages and ``classifier`` as one unit on the training rows."""
-    return Pipeline(stages=feature_stages(spec) + [classifier]).fit(labelled(train, spec))
+def fit_pipeline(train: DataFrame, classifier, spec: FeatureSpec = DEFAULT_SPEC, weight: str | None = None) -> PipelineModel:
+    """Fit encoding stages and ``classifier`` as one unit on the training rows.
+
+    With ``weight``, a column, a row stands for that many equal ones.
+    """
+    train = labelled(train, spec)
+    if weight is None:
+        return Pipeline(stages=feature_stages(spec) + [classifier]).fit(train)
+    features = fit_features(train, spec, weight)
+    fitted = classifier.copy({classifier.weightCol: weight}).fit(features.transform(train))
+    return PipelineModel(stages=[*features.stages, fitted])
 
 
 def score(model: PipelineModel, df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
@@ -72,13 +83,12 @@ def score(model: PipelineModel, df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     """
     keep = list(keep if keep is not None else df.columns)
     vocab = vocabularies(model, spec)
-    known = known_categories(df, model, spec)
     originals = {c: f"_orig_{c}" for c in keep}
-    prepared = df.select(*[F.col(c).alias(a) for c, a in originals.items()],
-                         *[F.col(c) for c in spec.inputs if c not in spec.categorical],
-                         *[F.when(F.col(c).isin(vocab[c]), F.col(c)).otherwise(F.lit(vocab[c][0])).alias(c)
-                           for c in spec.categorical],
-                         known.alias("_known"))
+    prepared, known = with_known_categories(df.select(*[F.col(c).alias(a) for c, a in originals.items()], *spec.inputs), vocab)
+    prepared = prepared.select(*originals.values(),
+                               *[F.col(c) for c in spec.inputs if c not in spec.categorical],
+                               *[F.when(known[c], F.col(c)).otherwise(F.lit(vocab[c][0])).alias(c) for c in spec.categorical],
+                               reduce(lambda a, b: a & b, known.values(), F.lit(True)).alias("_known"))
     scored = model.transform(prepared)
     p = F.when(F.col("_known"), vector_to_array(F.col("probability")).getItem(1))
     raw = F.when(F.col("_known"), vector_to_array(F.col("rawPrediction")).getItem(1))
@@ -99,13 +109,6 @@ def feature_importance(spark: SparkSession, model: PipelineModel, spec: FeatureS
     return spark.createDataFrame(list(totals.items()), "feature string, importance double")
 
 
-def param_grid(estimator, grid: dict[str, list]) -> list:
-    builder = ParamGridBuilder()
-    for name, values in grid.items():
-        builder = builder.addGrid(estimator.getParam(name), values)
-    return builder.build()
-
-
 def auc_evaluator(spec: FeatureSpec = DEFAULT_SPEC) -> BinaryClassificationEvaluator:
     """Exact AUC of the class-1 probability (no threshold down-sampling)."""
     return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=spec.label,

@@ -10,7 +10,8 @@ through one task. The operators here stay distributed:
 * Rows are cut into order-preserving buckets: the high 16 bits of a uniform
   32-bit hash, or approximate quantiles of a numeric key. Per-bucket counts are a
   small table (at most a few tens of thousands of rows) whose running totals the
-  driver computes. Only the single bucket that straddles a cut is ranked exactly.
+  driver computes. A cut by hash is narrowed to one bucket, then to one hash value, and
+  only the few rows with that value are ranked.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ def _spread(chunks: DataFrame) -> DataFrame:
     return chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism, "_chunk")
 
 
-def expand(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """Emit each row ``count_col`` times (0 drops it).
+def expand(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK, most: int | None = None) -> DataFrame:
+    """Emit each row ``count_col`` times (0 drops it); ``most`` is the largest count, if known.
 
     Rows with at most ``chunk`` copies expand in place. Larger counts are cut into
     chunks of at most ``chunk`` copies that are spread over tasks first, so one huge
@@ -49,6 +50,8 @@ def expand(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFram
     n = F.col(count_col).cast("long")
     small = df.where((n > 0) & (n <= chunk)).select(
         *cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_r")).drop("_r")
+    if most is not None and most <= chunk:
+        return small
     chunks = df.where(n > chunk).select(
         *cols, n.alias("_n"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk).cast("long") - 1)).alias("_chunk"))
@@ -116,9 +119,10 @@ def first_rows_by_hash(df: DataFrame, n: int, hash_col: str, tiebreak: Sequence[
                        shift: int = HASH_BUCKET_SHIFT) -> tuple[Column, DataFrame]:
     """Plan for taking the first ``n`` rows ordered by ``(hash_col, *tiebreak)``.
 
-    ``hash_col`` must hold a uniform unsigned 32-bit hash. Returns a predicate that
-    is true for rows of buckets wholly inside the first ``n`` and a DataFrame of the
-    straddling bucket's distinct rows with a ``_take`` count (copies to take).
+    ``hash_col`` must hold a uniform unsigned 32-bit hash. Returns a predicate that is true
+    for rows with a hash wholly inside the first ``n``, and the distinct rows of the hash at
+    which the cut falls with a ``_take`` count (copies to take). Those are few and are
+    checkpointed, so a plan that uses both reads ``df`` once.
     """
     bucket = F.shiftright(F.col(hash_col), shift)
     counts = [(r["_b"], r["_c"]) for r in
@@ -129,18 +133,20 @@ def first_rows_by_hash(df: DataFrame, n: int, hash_col: str, tiebreak: Sequence[
 def first_rows_from_counts(df: DataFrame, n: int, hash_col: str, tiebreak: Sequence[str],
                            counts: list[tuple[int, int]], shift: int = HASH_BUCKET_SHIFT) -> tuple[Column, DataFrame]:
     """``first_rows_by_hash`` with the per-bucket row counts already known."""
-    bucket = F.shiftright(F.col(hash_col), shift)
-    cut_bucket, remaining = _cut(counts, n)
-    whole = bucket < F.lit(cut_bucket)
-    edge = collapse(df.where(bucket == F.lit(cut_bucket)))
-    order = [F.col(hash_col), *[F.col(c) for c in tiebreak], *[F.col(c) for c in df.columns
-                                                                   if c not in (hash_col, *tiebreak)]]
-    w = Window.partitionBy(F.shiftright(F.col(hash_col), shift)).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("_count").over(w), F.lit(0))
+    bucket, remaining = _cut(counts, n)
+    cut = bucket << shift
+    if not remaining:
+        return F.col(hash_col) < cut, df.where(F.lit(False)).withColumn("_take", F.lit(0).cast("long"))
+    inside = df.where(F.shiftright(F.col(hash_col), shift) == bucket)
+    hashes = inside.groupBy(F.col(hash_col).alias("_b")).agg(F.count(F.lit(1)).alias("_c")).collect()  # 2^shift at most
+    cut, remaining = _cut([(r["_b"], r["_c"]) for r in hashes], remaining)
+    order = [F.col(c) for c in (*tiebreak, *[c for c in df.columns if c not in (hash_col, *tiebreak)])]
+    before = F.coalesce(F.sum("_count").over(
+        Window.partitionBy(hash_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     take = F.greatest(F.lit(0), F.least(F.col("_count"), F.lit(remaining) - before))
-    edge = edge.withColumn("_take", take).drop("_count")
-    return whole, edge
+    edge = collapse(df.where(F.col(hash_col) == cut)).withColumn("_take", take).drop("_count")
+    ensure_checkpoint_dir(df.sparkSession)
+    return F.col(hash_col) < cut, edge.checkpoint(eager=True)
 
 
 def first_rows(df: DataFrame, n: int, hash_col: str, tiebreak: Sequence[str]) -> DataFrame:

@@ -55,17 +55,14 @@ def sample_exact(df: DataFrame, n: int, key: str, seed: int = DEFAULT_SEED) -> D
     return first_rows(hashed, n, "_h", [key]).drop("_h")
 
 
-def class_sizes(df: DataFrame, label: str) -> dict:
-    """Rows per label value (a bounded result: one row per class)."""
-    return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
-def oversample_minority(df: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Balance two classes to the majority size M by repeating minority rows.
-
-    Each minority row appears ``M div m`` times and the first ``M mod m`` minority rows
-    by ``(h(sample), key)`` once more; majority rows appear once. Equal classes come
-    back unchanged. Anything other than exactly two classes is an error.
+def balancing_copies(df: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED,
+                     copies_col: str = "_copies") -> tuple[DataFrame, int]:
+    """``df`` with how often each row must count for two classes to weigh the same, and the largest count.
+
+    With M majority and m minority rows, each minority row counts ``M div m`` times and the
+    first ``M mod m`` of them by ``(h(sample), key)`` once more; majority rows count once.
+    Where the remainder ends within copies of one row, that row comes again with the copies
+    still missing. Anything other than exactly two classes is an error.
     """
     hashed = df.withColumn("_h", key_hash("sample", key, seed))
     # One aggregation gives both the class sizes and each class's hash-bucket counts
@@ -79,18 +76,23 @@ def oversample_minority(df: DataFrame, label: str, key: str, seed: int = DEFAULT
         raise ValueError("the label has NULL values")
     if len(sizes) != 2:
         raise ValueError(f"balancing needs exactly two classes, found {sorted(sizes)}")
-    (minor, m), (major, big) = sorted(sizes.items(), key=lambda kv: (kv[1], kv[0]))
+    (minor, m), (_, big) = sorted(sizes.items(), key=lambda kv: (kv[1], kv[0]))
     if m == big:
-        return df
+        return df.withColumn(copies_col, F.lit(1).cast("long")), 1
     repeats, remainder = divmod(big, m)
-    majority = df.where(F.col(label) == F.lit(major))
-    minority = hashed.where(F.col(label) == F.lit(minor))
+    is_minor = F.col(label) == F.lit(minor)
     counts = [(r["_b"], r["_c"]) for r in cells if r["_y"] == minor]
-    whole, edge = first_rows_from_counts(minority, remainder, "_h", [key], counts)
-    copies = minority.withColumn("_copies", F.lit(repeats) + F.when(whole, 1).otherwise(0))
-    out = expand(copies.drop("_h"), "_copies")
-    extra = expand(edge.drop("_h"), "_take")
-    return majority.unionByName(out).unionByName(extra)
+    whole, edge = first_rows_from_counts(hashed.where(is_minor), remainder, "_h", [key], counts)
+    copies = F.when(~is_minor, 1).when(whole, repeats + 1).otherwise(repeats).cast("long")
+    rows = hashed.withColumn(copies_col, copies).drop("_h")
+    most = max(repeats + 1, edge.agg(F.max("_take")).first()[0] or 0)
+    return rows.unionByName(edge.withColumnRenamed("_take", copies_col).drop("_h")), most
+
+
+def oversample_minority(df: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Balance two classes to the majority size by repeating minority rows (see ``balancing_copies``)."""
+    rows, most = balancing_copies(df, label, key, seed)
+    return expand(rows, "_copies", most=most)
 
 
 def balance_training_split(df: DataFrame, label: str, key: str, test_percent: int = 20,

@@ -2,7 +2,10 @@
 
 Training rows are the non-cancelled order lines with every model input present,
 split by a hash of the order item id (about 20% test). Only the training side is
-balanced, so no copy of a row ever reaches the test side. Tuned searches are kept
+balanced, so no copy of a row ever reaches the test side. Where a learner takes row
+weights, copies are never written out: equal rows become one with their number, so its
+input stops growing once most combinations of the inputs have occurred. Forests draw
+single rows at random and get the copies. Tuned searches are kept
 in a model store below the work folder, keyed by a fingerprint of the training
 rows that Spark computes in one pass; jobs that serve a model load it from there.
 """
@@ -28,7 +31,7 @@ from shiprisk.operators import features as feat
 from shiprisk.operators import metrics
 from shiprisk.operators import models as ml
 from shiprisk.operators.prepare import drop_incomplete, training_rows
-from shiprisk.operators.sampling import assign_folds, oversample_minority, split_sides
+from shiprisk.operators.sampling import assign_folds, balancing_copies, oversample_minority, split_sides
 from shiprisk.operators.tuning import cross_validate
 from shiprisk.operators.validate import conform_orders, domain_vocabulary, reject_reason, validate_orders
 from shiprisk.plans.sampling import KEYED_TRAINING_ROWS_SQL, oversample_sql
@@ -36,6 +39,7 @@ from shiprisk.session import ensure_checkpoint_dir, work_path
 from shiprisk.sources.models import load_pipeline, load_search, save_pipeline, save_search
 from shiprisk.sources.records import add_records, read_records
 from shiprisk.sources.tables import order_lines, read_table
+from shiprisk.sources.versions import publish
 from shiprisk.spec import DEFAULT_SPEC, FeatureSpec
 
 SPEC = DEFAULT_SPEC
@@ -80,6 +84,26 @@ def rows_per_partition(classifier) -> int:
     return ROWS_PER_PARTITION // 4 if isinstance(classifier, RandomForestClassifier) else ROWS_PER_PARTITION
 
 
+WEIGHT = "_copies"
+
+
+def weighted_training_rows(train: DataFrame) -> DataFrame:
+    """The distinct training rows without their key, balanced by the weight ``WEIGHT``."""
+    rows, _ = balancing_copies(train, LABEL, KEY, copies_col=WEIGHT)
+    return rows.groupBy(*SPEC.inputs, LABEL).agg(F.sum(WEIGHT).cast("double").alias(WEIGHT))
+
+
+def fit_balanced(train: DataFrame, classifier) -> PipelineModel:
+    """Encoding and ``classifier`` fitted on the balanced rows of ``train``."""
+    forest = isinstance(classifier, RandomForestClassifier)
+    rows = oversample_minority(train, LABEL, KEY) if forest else weighted_training_rows(train)
+    rows = sized(rows, rows_per_partition=rows_per_partition(classifier)).persist()
+    try:
+        return ml.fit_pipeline(rows, classifier, SPEC, None if forest else WEIGHT)
+    finally:
+        rows.unpersist()
+
+
 def fit_on_train(spark: SparkSession, tables_dir: str, classifier) -> tuple[PipelineModel, DataFrame]:
     """Fit encoding and ``classifier`` on the balanced training rows; return the model and the test rows.
 
@@ -88,15 +112,10 @@ def fit_on_train(spark: SparkSession, tables_dir: str, classifier) -> tuple[Pipe
     """
     rows = model_rows(spark, tables_dir).persist()
     try:
-        train, test = balanced_split(rows)
-        train = sized(train, rows_per_partition=rows_per_partition(classifier)).persist()
-        try:
-            model = ml.fit_pipeline(train, classifier, SPEC)
-        finally:
-            train.unpersist()
+        train, test = split_sides(rows, KEY)
+        return fit_balanced(train, classifier), test
     finally:
         rows.unpersist()
-    return model, test
 
 
 def _scored(model: PipelineModel, test: DataFrame) -> DataFrame:
@@ -243,8 +262,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def save_fitted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted-tree model saved, reloaded, and both versions' probabilities side by side."""
     model, test = fit_on_train(spark, tables_dir, ml.boosted_trees(SPEC))
-    path = work_path(spark, "models", "boosted_trees")
-    save_pipeline(model, path)
+    path = publish(spark, work_path(spark, "models", "boosted_trees"), lambda folder: save_pipeline(model, folder))
     reloaded = load_pipeline(path)
     first = ml.score(model, test, SPEC, keep=[KEY, *SPEC.inputs]).select(
         KEY, *SPEC.inputs, F.col("probability").alias("_p"))
@@ -296,25 +314,25 @@ def _test_auc(model: PipelineModel, test: DataFrame) -> float | None:
     return metrics.roc_auc(ml.score(model, test, SPEC), LABEL, "probability").first()["auc"]
 
 
-def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tune_random_forest(spark: SparkSession, tables_dir: str, grid: dict[str, list] | None = None) -> DataFrame:
     """Best forest of the grid by 5-fold mean AUC, and its refit's AUC on the test rows.
 
     Runs the whole search (every candidate on every fold), going on from an interrupted
     one, and adds it to the model store.
     """
-    cv_model, test = tuned_search(spark, tables_dir, "forest", refit=True)
+    cv_model, test = tuned_search(spark, tables_dir, "forest", refit=True, grid=grid)
     best = next(r for r in ml.search_report(cv_model, FOREST_PARAMS) if r[-1])
     row = (*[int(v) for v in best[:3]], best[3], _test_auc(ml.best_model(cv_model), test))
     return spark.createDataFrame([row], "num_trees int, max_depth int, max_bins int, mean_auc double, test_auc double")
 
 
-def tune_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, tables_dir: str, grid: dict[str, list] | None = None) -> DataFrame:
     """Best boosted-tree model of the grid by 5-fold mean AUC, and its refit's AUC on the test rows.
 
     Runs the whole search (every candidate on every fold), going on from an interrupted
     one, and adds it to the model store.
     """
-    cv_model, test = tuned_search(spark, tables_dir, "boosted", refit=True)
+    cv_model, test = tuned_search(spark, tables_dir, "boosted", refit=True, grid=grid)
     best = next(r for r in ml.search_report(cv_model, BOOSTED_PARAMS) if r[-1])
     row = (int(best[0]), int(best[1]), int(best[2]), float(best[3]), best[4],
            _test_auc(ml.best_model(cv_model), test))
@@ -331,67 +349,63 @@ def _report(spark: SparkSession, cv_model: CrossValidatorModel) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def tuning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tuning_report(spark: SparkSession, tables_dir: str, grid: dict[str, list] | None = None) -> DataFrame:
     """Every boosted-tree candidate with its mean cross-validated AUC; the winner marked."""
-    cv_model, _ = tuned_search(spark, tables_dir, "boosted")
+    cv_model, _ = tuned_search(spark, tables_dir, "boosted", grid=grid)
     return _report(spark, cv_model)
 
 
-def save_tuned_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def save_tuned_search(spark: SparkSession, tables_dir: str, grid: dict[str, list] | None = None) -> DataFrame:
     """The boosted-tree search saved to a folder, reloaded, and reported from the reloaded copy."""
-    cv_model, _ = tuned_search(spark, tables_dir, "boosted")
-    path = work_path(spark, "searches", "tuned_boosted_trees")
-    save_search(cv_model, path)
+    cv_model, _ = tuned_search(spark, tables_dir, "boosted", grid=grid)
+    path = publish(spark, work_path(spark, "searches", "tuned_boosted_trees"), lambda folder: save_search(cv_model, folder))
     reloaded = load_search(path)
     return _report(spark, reloaded)
 
 
-def train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_and_publish(spark: SparkSession, tables_dir: str, grid: dict[str, list] | None = None,
+                      forest_grid: dict[str, list] | None = None) -> DataFrame:
     """Three baselines and two tuned models compared on the held-out orders; searches saved."""
     rows = model_rows(spark, tables_dir).persist()
     try:
-        train, test = balanced_split(rows)
-        train = sized(train).persist()
-        try:
-            baselines = {
-                "random_forest": ml.fit_pipeline(train, ml.random_forest(SPEC), SPEC),
-                "logistic_regression": ml.fit_pipeline(train, ml.logistic(SPEC), SPEC),
-                "boosted_trees": ml.fit_pipeline(train, ml.boosted_trees(SPEC), SPEC),
-            }
-        finally:
-            train.unpersist()
+        train, test = split_sides(rows, KEY)
+        baselines = {
+            "random_forest": fit_balanced(train, ml.random_forest(SPEC)),
+            "logistic_regression": fit_balanced(train, ml.logistic(SPEC)),
+            "boosted_trees": fit_balanced(train, ml.boosted_trees(SPEC)),
+        }
     finally:
         rows.unpersist()
-    forest, _ = tuned_search(spark, tables_dir, "forest")
-    boosted, _ = tuned_search(spark, tables_dir, "boosted")
+    forest, _ = tuned_search(spark, tables_dir, "forest", grid=forest_grid)
+    boosted, _ = tuned_search(spark, tables_dir, "boosted", grid=grid)
     models = {**baselines, "tuned_random_forest": ml.best_model(forest), "tuned_boosted_trees": ml.best_model(boosted)}
     scored = {name: ml.score(m, test, SPEC) for name, m in models.items()}
     return metrics.compare_models(scored, LABEL, "probability", "prediction").select(
         "model", "auc", "accuracy", "f1", "weighted_precision", "weighted_recall")
 
 
-def published_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
+def published_model(spark: SparkSession, tables_dir: str, grid: dict[str, list] | None = None) -> tuple[PipelineModel, DataFrame]:
     """The tuned boosted-tree search's best model, loaded from the model store (searched if absent)."""
-    cv_model, test = tuned_search(spark, tables_dir, "boosted")
+    cv_model, test = tuned_search(spark, tables_dir, "boosted", grid=grid)
     return ml.best_model(cv_model), test
 
 
-def load_model_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_model_and_score(spark: SparkSession, tables_dir: str, grid: dict[str, list] | None = None) -> DataFrame:
     """Test rows scored by the best model of the saved boosted-tree search."""
-    model, test = published_model(spark, tables_dir)
+    model, test = published_model(spark, tables_dir, grid)
     return _scored(model, test)
 
 
-def score_form_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_form_orders(spark: SparkSession, tables_dir: str, grid: dict[str, list] | None = None) -> DataFrame:
     """Hand-entered requests scored by the published model, with a verdict; invalid ones rejected."""
-    model, _ = published_model(spark, tables_dir)
+    model, _ = published_model(spark, tables_dir, grid)
     requests = conform_orders(read_table(spark, tables_dir, "form_orders"), key=("request_id",))
     vocab = domain_vocabulary(read_table(spark, tables_dir, "order_domains"))
     checked = validate_orders(requests, vocab, SPEC)
     # A valid entry the model cannot encode (a category absent from its training rows)
     # is rejected too, naming the fields the model does not know.
-    fitted = feat.vocabularies(model, SPEC)
-    unknown = reject_reason([(c, ~F.coalesce(F.col(c).isin(fitted[c]), F.lit(False))) for c in SPEC.categorical])
+    checked, known = feat.with_known_categories(checked, feat.vocabularies(model, SPEC))
+    unknown = reject_reason([(c, ~known[c]) for c in SPEC.categorical])
     checked = checked.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), unknown))
     valid = checked.where(F.col("reject_reason").isNull())
     scored = ml.score(model, valid, SPEC, keep=["request_id", "reject_reason"]).select(

@@ -72,7 +72,7 @@ def test_boosted_prefix_equals_shorter_fit(spark, tables):
     long_fit = ml.boosted_trees(max_iter=6, max_depth=3).fit(x)
     short_fit = ml.boosted_trees(max_iter=2, max_depth=3).fit(x)
     from pyspark.ml.functions import vector_to_array
-    a = [r._p2 for r in _prefix_probabilities(long_fit, x, [2]).collect()]
+    a = [r._p2 for r in _prefix_probabilities([long_fit], x, [2]).collect()]
     b = [r.p for r in short_fit.transform(x).select(vector_to_array("probability")[1].alias("p")).collect()]
     assert a == pytest.approx(b, abs=1e-12)
 
@@ -138,3 +138,59 @@ def test_screen_features_candidates_and_importances(spark, tables):
 def test_saved_model_reloads_with_identical_probabilities(spark, tables):
     rows = training.save_fitted_model(spark, tables).collect()
     assert rows and all(r.probability == r.reloaded_probability for r in rows)
+
+
+def test_weights_stand_for_copies(spark, tables):
+    from shiprisk.operators.sampling import split_sides
+    train, test = split_sides(training.model_rows(spark, tables), "order_item_id")
+    copies = ml.fit_pipeline(training.balanced_split(training.model_rows(spark, tables))[0], ml.logistic())
+    weighted = training.fit_balanced(train, ml.logistic())
+    assert feat.vocabularies(weighted) == feat.vocabularies(copies)
+    a, b = ([r.probability for r in ml.score(m, test).orderBy("order_item_id", "order_month").collect()] for m in (copies, weighted))
+    assert a == pytest.approx(b, abs=1e-6)
+
+
+def test_forest_is_the_sum_of_its_parts(spark, tables):
+    from pyspark.ml.functions import vector_to_array
+
+    from shiprisk.operators.tuning import _forest_probabilities
+    data = ml.labelled(training.train_test(spark, tables)[0])
+    x = feat.fit_features(data).transform(data).select("features", "late_delivery_risk").cache()
+    parts = [ml.random_forest(num_trees=n, max_depth=3, seed=n).fit(x) for n in (2, 3)]
+    found = _forest_probabilities(parts, x, [2, 5]).collect()
+    first = [r.p for r in parts[0].transform(x).select(vector_to_array("probability")[1].alias("p")).collect()]
+    assert [r._p2 for r in found] == pytest.approx(first, abs=1e-12)
+    rest = [r.p for r in parts[1].transform(x).select(vector_to_array("probability")[1].alias("p")).collect()]
+    assert [r._p5 for r in found] == pytest.approx([(2 * a + 3 * b) / 5 for a, b in zip(first, rest, strict=True)], abs=1e-12)
+
+
+def test_large_vocabularies_are_joined(spark, monkeypatch, tables):
+    model, test = training.fit_on_train(spark, tables, ml.logistic())
+    rows = test.unionByName(test.limit(2).withColumn("type", F.lit("never seen"))).orderBy("order_item_id")
+    inline = sorted(map(str, ml.score(model, rows).collect()))
+    monkeypatch.setattr(feat.with_known_categories, "__defaults__", (3,))
+    assert sorted(map(str, ml.score(model, rows).collect())) == inline
+
+
+SMALL_BOOSTED = {"maxDepth": [2], "maxBins": [32], "maxIter": [2, 5], "stepSize": [0.1]}
+SMALL_FOREST = {"numTrees": [3, 5], "maxDepth": [3], "maxBins": [16]}
+
+
+def test_jobs_around_a_published_search(spark, tables):
+    from shiprisk.plans import streams
+    best = training.tune_random_forest(spark, tables, SMALL_FOREST).first()
+    assert best.num_trees in (3, 5) and best.test_auc >= 0.55 and 0 <= best.mean_auc <= 1
+    compared = {r.model: r for r in training.train_and_publish(spark, tables, SMALL_BOOSTED, SMALL_FOREST).collect()}
+    assert len(compared) == 5 and all(r.weighted_recall == pytest.approx(r.accuracy) for r in compared.values())
+    report = training.tuning_report(spark, tables, SMALL_BOOSTED).collect()
+    assert sorted(report) == sorted(training.save_tuned_search(spark, tables, SMALL_BOOSTED).collect())
+    assert [r.mean_auc for r in report if r.is_best] == [max(r.mean_auc for r in report)]
+    scored = training.load_model_and_score(spark, tables, SMALL_BOOSTED)
+    from shiprisk.operators.metrics import roc_auc
+    assert roc_auc(scored, "late_delivery_risk", "probability").first().auc == pytest.approx(compared["tuned_boosted_trees"].auc)
+    forms = training.score_form_orders(spark, tables, SMALL_BOOSTED).collect()
+    assert len(forms) == spark.read.parquet(f"{tables}/form_orders.parquet").count()
+    assert all((r.prediction is None) == (r.reject_reason is not None) == (r.verdict is None) for r in forms)
+    live = {r.feed_seq: r.prediction for r in streams.stream_score_orders(spark, tables, SMALL_BOOSTED).collect()}
+    from shiprisk.plans.feed import validate_orders
+    assert live.keys() == {r.feed_seq for r in validate_orders(spark, tables).where("valid").collect()}
