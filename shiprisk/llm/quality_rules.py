@@ -7,6 +7,7 @@ passes if an exact binomial bound says that it rejects at most ``max_false_rejec
 the good documents, and testing stops at the first set that fails. Testing in a fixed order
 needs no correction along the ladder; across strata the error chance is shared out evenly
 (Bonferroni). So with a chance of at least ``1 - error`` all strata hold their limit at once.
+In a stratum without a set that passed, only the fixed base rule rejects documents.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from shiprisk.llm.text_stats import ratios, rows_with_counts, with_counts
 RULES = ("symbols_per_word", "shouts_per_word", "stutter_share", "dup_line_share", "upper_share")
 #: Share of good documents above each rule's cutoff, for each rung of the ladder.
 LADDER = (0.0, 0.001, 0.002, 0.005, 0.01)
-#: Stratum for rows whose own stratum has too few labelled documents to pass any test.
-POOLED = "*"
 
 
 def binomial_cdf(hits: int, n: int, p: float) -> float:
@@ -56,25 +55,28 @@ def fit_cutoffs(
     ``stats`` has ``doc_id``, ``stratum`` and the ``RULES``; ``labels`` has ``doc_id`` and
     ``quality`` (1 good, 0 bad; other values are ignored, and so are ids with both labels).
     Among the sets that pass, the most lenient one with the most bad documents rejected wins.
-    A stratum without a passing set is left out; the stratum ``POOLED`` covers all rows.
+    A stratum without a passing set is left out, as are those with too few labelled
+    documents for any test.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
     rows = (
         stats.join(known.where("quality = most"), "doc_id")
         .withColumn("proposes", F.pmod(F.crc32(F.concat(F.lit("half "), F.col("doc_id").cast("string"))), F.lit(2)) == 0)
-        .withColumn("stratum", F.explode(F.array(F.coalesce("stratum", F.lit("")), F.lit(POOLED))))
+        .withColumn("stratum", F.coalesce("stratum", F.lit("")))
     )
     rungs = F.array(*[F.lit(1.0 - share) for share in LADDER])
-    ladder = rows.where("quality = 1 and proposes").groupBy("stratum").agg(
-        *[F.percentile_approx(rule, rungs, F.lit(100_000)).alias(f"cut_{rule}") for rule in RULES]
+    ladder = rows.where("quality = 1").groupBy("stratum").agg(
+        F.count_if(~F.col("proposes")).alias("tests"),
+        *[F.percentile_approx(F.when(F.col("proposes"), F.col(rule)), rungs, F.lit(100_000)).alias(f"cut_{rule}") for rule in RULES]
     )
-    rejects = [
-        F.sum(F.greatest(*[F.col(rule) > F.col(f"cut_{rule}")[k] for rule in RULES]).cast("long")).alias(f"r{k}")
-        for k in range(len(LADDER))
-    ]
-    tested = rows.join(ladder, "stratum").groupBy("stratum", "quality", "proposes").agg(F.count("*").alias("n"), *rejects)
+    fewest = math.ceil(math.log(error) / math.log1p(-max_false_rejection))
+    cuts = {r.stratum: r for r in ladder.where(F.col("tests") >= fewest).collect() if r[f"cut_{RULES[0]}"]}
+    if not cuts:
+        return {}
+    cut = {rule: F.create_map(*[F.lit(x) for name, r in cuts.items() for x in (name, r[f"cut_{rule}"])])[F.col("stratum")] for rule in RULES}
+    rejects = [F.sum(F.greatest(*[F.col(rule) > cut[rule][k] for rule in RULES]).cast("long")).alias(f"r{k}") for k in range(len(LADDER))]
+    tested = rows.where(F.col("stratum").isin(list(cuts))).groupBy("stratum", "quality", "proposes").agg(F.count("*").alias("n"), *rejects)
     counts = {(r.stratum, r.quality, r.proposes): r for r in tested.collect()}
-    cuts = {r.stratum: r for r in ladder.collect()}
 
     chosen = {}
     for stratum, cut in cuts.items():
@@ -97,10 +99,9 @@ def verdict(cutoffs: dict[str, dict[str, float]], stratum: Column) -> Column:
     def over(cuts: dict[str, float]) -> Column:
         return F.greatest(*[F.col(rule) > F.lit(cut) for rule, cut in cuts.items()])
 
-    rejected = over(cutoffs[POOLED]) if POOLED in cutoffs else F.lit(False)
+    rejected = F.lit(False)
     for name, cuts in cutoffs.items():
-        if name != POOLED:
-            rejected = F.when(F.coalesce(stratum, F.lit("")) == name, over(cuts)).otherwise(rejected)
+        rejected = F.when(F.coalesce(stratum, F.lit("")) == name, over(cuts)).otherwise(rejected)
     return ~base_failed() & ~rejected
 
 
@@ -118,7 +119,10 @@ def judge(documents: DataFrame, labels: DataFrame, **limits: float) -> tuple[Dat
 
 
 def keep_by_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that the rules keep, with all their columns."""
+    """The rows of ``documents`` that the rules keep, with all their columns.
+
+    NULL and empty texts fail the base rule and go.
+    """
     _, cutoffs = judge(documents, labels)
     return rows_with_counts(documents).withColumns(ratios()).where(verdict(cutoffs, F.col("row.lang").cast("string"))).select("row.*")
 
