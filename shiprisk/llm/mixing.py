@@ -105,9 +105,10 @@ def copies(drawn: Column) -> Column:
 def mixed_rows(documents: DataFrame, seed: int = 11) -> DataFrame:
     """The mix itself: each row of ``documents`` as often as the plan takes it, or not at all."""
     _, plan = mix(documents, seed=seed)
-    rows = documents.join(plan, documents["source"].eqNullSafe(F.col("plan.source")))
-    again = F.sequence(F.lit(1).cast("long"), copies(draw(seed)))
-    return rows.where(copies(draw(seed)) > 0).withColumn("plan", F.explode(again)).select(documents.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    rows = documents.select(row, "source", draw(seed).alias("drawn")).join(plan, F.expr("source <=> plan.source"))
+    again = F.sequence(F.lit(1).cast("long"), copies(F.col("drawn")))
+    return rows.where(copies(F.col("drawn")) > 0).select("row", F.explode(again).alias("copy")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
