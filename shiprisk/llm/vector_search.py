@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shiprisk.llm.tables import read_table, written
 
 SHELLS = 8
+PIVOT_ROWS = 5000
 BLOCK_ROWS = 16_384
 #: Queries that one task compares with a block.
 QUERY_ROWS = 100_000
@@ -61,19 +62,23 @@ def best_of(queries: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, own: np.
     return query[keep], row[keep], scores[query[keep], row[keep]]
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 64) -> DataFrame:
+def search(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int | None = None) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` best candidates of each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Every row is a candidate for all queries but
     those of the same id; equal scores rank by smaller id. Rows with a NULL id or an unusable
     vector take no part; vectors of different lengths compare on what they share; repeated
-    queries are answered once. Pivots are a bounded sample and only steer the work.
+    queries are answered once; without usable vectors the result is empty. Pivots are a bounded
+    sample and only steer the work: one for each ``PIVOT_ROWS`` rows, 64 to 1024, unless given.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding").where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     kind = dict(rows.dtypes)["embedding"]
+    total, width = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not total:
+        return rows.selectExpr("vec_id query_id", "0 rank", "vec_id", "0L score")
+    pivots = pivots or min(1024, max(64, total // PIVOT_ROWS))
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toArrow()
-    width = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
-    centers = np.unique(matrix(sample["embedding"], width), axis=0) if len(sample) else np.zeros((1, width))
+    centers = np.unique(matrix(sample["embedding"], width), axis=0)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
