@@ -8,10 +8,14 @@ relaxed in the order of their end.
 In byte-pair models an edge extends a path only if its piece may follow the path's last
 piece: merging the two pieces' text by the model's ranks must give just these two. For each
 position one path remains, and it is the encoding that merging step by step gives.
+
+Relaxing takes a step for each byte of the longest part, so runs of spaces and very long words
+are merged on their own, with the open merges in a heap.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 from array import array
 from collections.abc import Iterator
@@ -32,6 +36,8 @@ _UNKNOWN = -2
 _SLOTS = 1 << 21
 #: Parts that share one suffix index, which takes about 2 KB of memory for each.
 INDEXED_PARTS = 40_000
+#: Bytes of a part from which it is merged on its own.
+LONG_PART = 1000
 
 
 class PieceModel:
@@ -61,6 +67,8 @@ class PieceModel:
     def merge(self, text: bytes) -> list[int]:
         """Ids of a short text by merging the best-ranked neighbours, leftmost first; -1 for unknown characters."""
         parts = [c.encode() for c in text.decode()]
+        if len(parts) > 16:
+            parts = self._merge_by_heap(parts)
         while len(parts) > 1:
             best = min(((self.rank[p][0], i) for i, p in enumerate(map(b"".join, zip(parts, parts[1:], strict=False))) if p in self.rank), default=None)
             if best is None:
@@ -69,6 +77,24 @@ class PieceModel:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.rank[p][1] if p in self.rank else -1 for p in parts]
 
+    def _merge_by_heap(self, parts: list[bytes]) -> list[bytes]:
+        """The pieces that ``parts`` merge into. Merged parts are emptied, and links skip them."""
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        heap = [(self.rank[p][0], i, p) for i, p in enumerate(map(b"".join, zip(parts, parts[1:], strict=False))) if p in self.rank]
+        heapq.heapify(heap)
+        while heap:
+            _, i, piece = heapq.heappop(heap)
+            j = after[i]
+            if not parts[i] or j == len(parts) or parts[i] + parts[j] != piece:
+                continue  # one of the two has been merged since
+            parts[i], parts[j], after[i] = piece, b"", after[j]
+            if after[i] < len(parts):
+                before[after[i]] = i
+            for a in (before[i], i):
+                if a >= 0 and after[a] < len(parts) and (p := parts[a] + parts[after[a]]) in self.rank:
+                    heapq.heappush(heap, (self.rank[p][0], a, p))
+        return [p for p in parts if p]
+
     def may_follow(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether each ``piece`` can stand after ``last`` (a negative one follows and precedes anything)."""
         out = (last < 0) | (piece < 0)
@@ -169,8 +195,8 @@ class PieceModel:
         parts = [body[w.start[i] : w.end[i]] for i in first[new]]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        # Runs of spaces have pieces of equal rank, and a zero byte would end a part: merge these alone.
-        odd = [part.startswith(b"  ") or b"\0" in part for part in parts]
+        # Runs of spaces have pieces of equal rank, and a zero byte would end a part: merge these alone, like long ones.
+        odd = [part.startswith(b"  ") or len(part) > LONG_PART or b"\0" in part for part in parts]
         plain = [part for part, alone in zip(parts, odd, strict=True) if not alone]
         encoded = (ids for at in range(0, len(plain), INDEXED_PARTS) for ids in self.encode_parts(plain[at : at + INDEXED_PARTS]))
         for i, part, alone in zip(new, parts, odd, strict=True):
@@ -180,7 +206,7 @@ class PieceModel:
     def _merged(self, part: bytes) -> bytes:
         ids, at = [], 0
         for i in self.merge(part):
-            size = len(self.bodies[i]) if i >= 0 else len(part[at:].decode()[0].encode())
+            size = len(self.bodies[i]) if i >= 0 else 1 + sum(part[at] >= x for x in (0xC0, 0xE0, 0xF0))
             ids += [i] if i >= 0 else [int(self.byte_ids[b]) for b in part[at : at + size]]
             at += size
         return array("I", ids).tobytes()
