@@ -2,7 +2,7 @@
 
 A template may fit where most of its words stand around a license word. The block around
 that word is compressed with each such template as a raw zstandard dictionary, and the
-templates are aligned with the block word by word, those that compress it best first. A
+templates that save bytes are aligned with the block word by word, the best first. A
 wording counts if it differs in at most a tenth of the template's words, and in none with
 a digit, such as a version; the one that shares the most words names the license.
 """
@@ -139,6 +139,7 @@ class LicenseFinder:
                 for word in wording[: 1 + allowed(wording)]:
                     self.openings[word].add(len(self.templates))
                 self.templates.append((name, wording, packer))
+        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.longest = max(len(t[1]) + allowed(t[1]) for t in self.templates)
         self.reach = 2 * max(len(t) for texts in templates.values() for t in texts)
 
@@ -156,7 +157,11 @@ class LicenseFinder:
         return found
 
     def _confirm(self, block: str, cue: int) -> tuple[str, int, int, int] | None:
-        """The template that shares the most words with a statement around the cue."""
+        """The template that shares the most words with a statement around the cue.
+
+        Templates are compared by wording in the order of the bytes that they save when the block
+        is compressed with them as a dictionary; those that save nothing are not compared.
+        """
         words = list(_WORD.finditer(block))
         folded = [w.group().lower() for w in words]
         near = next((i for i, w in enumerate(words) if w.end() > cue), 0)
@@ -164,8 +169,9 @@ class LicenseFinder:
         if not places:
             return None
         body = block.lower().encode()
-        best = None
-        for k in sorted(places, key=lambda k: (len(self.templates[k][2].compress(body)), k)):
+        size, best = len(self.plain.compress(body)), None
+        saved = {k: size - len(self.templates[k][2].compress(body)) for k in places}
+        for k in sorted((k for k in places if saved[k] > 0), key=lambda k: (-saved[k], k)):
             name, wording, _ = self.templates[k]
             if best and len(wording) < best[0][0]:  # too short to share more words
                 continue
