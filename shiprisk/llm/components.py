@@ -12,8 +12,9 @@ def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a``, ``b``); a component is named after its smallest node.
 
     Each round hangs a node's larger neighbours on the smallest of its neighbours and itself,
-    then its smaller ones and the node itself on the smallest of them. Rounds go with the logarithm of the longest chain, and a node with very many
-    links is handled by partial aggregation, never as one group in memory.
+    then its smaller ones and the node itself on the smallest of them. Rounds go with the
+    logarithm of the longest chain. The smallest neighbour is found by partial aggregation.
+    The join that hands it to all links of a node is split by Spark where a node has very many.
     """
     edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "component-links")
     before = None
@@ -31,3 +32,17 @@ def components(links: DataFrame) -> DataFrame:
         before = state
     roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def joined_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (as from ``components``) after more ``links``, which may bring new nodes.
+
+    Only the groups at both ends of the new links are gone through again.
+    """
+    names = groups.select(F.col("node").alias("end"), F.col("component").alias("name"))
+    for side in ("a", "b"):
+        links = links.join(names, F.col(side) == F.col("end"), "left").withColumn(side, F.coalesce("name", side)).drop("end", "name")
+    above = components(links).select(F.col("node").alias("name"), F.col("component").alias("above"))
+    known = groups.join(above, F.col("component") == F.col("name"), "left").select("node", F.coalesce("above", "component").alias("component"))
+    new = above.join(groups, F.col("name") == F.col("node"), "left_anti")
+    return written(known.unionByName(new.select(F.col("name").alias("node"), F.col("above").alias("component"))), "components")

@@ -18,7 +18,10 @@ cells, they agree in at least r. Joining sketches on single cells thus finds all
   rarest fifth. Where many sets still meet, each is compared with a few of them. Those that this
   leaves outside the largest group are then compared with all others, block by block within
   tasks, so that their pairs never become rows.
-* Every pair is checked on the whole texts.
+* Pairs are then compared by bit sketches, which hold the parity of one cell for each shingle or
+  so. These too differ in at most as many cells as the sets do in shingles.
+* What is left is checked on the whole texts: first each set with one partner, then the pairs that
+  this leaves in different groups. Within a group a further link would change nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.llm.components import components
+from shiprisk.llm.components import components, joined_components
 from shiprisk.llm.tables import read_table, written
 from shiprisk.llm.words import mix, segment, slices, windows
 
@@ -43,6 +46,8 @@ CROWD = 12
 SHARD_ENTRIES = 2_500_000
 #: Shingles of a block of sets that one task compares with another block; each set counts for some more.
 BLOCK_SHINGLES, SET_COST = 64_000, 200
+#: The same where only bit sketches are compared.
+SKETCHED_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -145,13 +150,18 @@ def cell_entries(texts: DataFrame, shards: int) -> DataFrame:
             shard = ((keys >> np.uint64(40)) % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
             keys, nodes, spare = keys[order], names[owner[order]], spare[owner[order]]
-            edge = np.searchsorted(shard[order], np.arange(shards + 1))
-            packed = [pa.array([x[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()) for x in (keys, nodes, spare)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *packed], names=["shard", "keys", "nodes", "spare"])
+            yield _packed(shard[order], {"keys": keys, "nodes": nodes, "spare": spare})
 
     return texts.select("text").mapInArrow(sketch, "shard int, keys binary, nodes binary, spare binary")
 
 
+def _packed(shard: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A row for each shard that occurs, with binary arrays of its entries; ``shard`` is in order."""
+    edge = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(shard) else np.zeros(1, np.int64)
+    packed = [pa.array([x[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()) for x in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(shard[edge[:-1]], pa.int32()), *packed], names=["shard", *columns])
+
+
 def meet(table: pa.Table) -> pa.Table:
     """Pairs of nodes that share a cell, from the entries of one shard.
 
@@ -195,8 +205,31 @@ def _in_runs(keys: np.ndarray) -> np.ndarray:
     return np.append(same, False) | np.append(False, same)
 
 
+def bit_sketches(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """For each set the parities of 2^k cells, as bits, with k so that there are at least as many cells as shingles.
+
+    A shingle's cell is given by the lowest bits of its hash, so the halves of a sketch, XORed,
+    are the sketch with half as many cells.
+    """
+    size = np.diff(bounds)
+    cells = 1 << np.ceil(np.log2(np.maximum(size, 64))).astype(np.int64)
+    at = np.concatenate([[0], np.cumsum(cells)])
+    owner = np.repeat(np.arange(len(size)), size)
+    cell = at[owner] + (mix(shingles).astype(np.int64) & (cells[owner] - 1))
+    bits = np.packbits((np.bincount(cell, minlength=at[-1]) & 1).astype(bool)).tobytes()
+    return [bits[a:b] for a, b in zip(at[:-1] // 8, at[1:] // 8, strict=True)]
+
+
+def may_be_similar(a: bytes, b: bytes, sizes: int) -> bool:
+    """Whether sets with these sketches and sizes (summed) can have a similarity of 0.8."""
+    x, y = (np.frombuffer(s, np.uint8) for s in sorted((a, b), key=len))
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return 9 * int(np.bitwise_count(x ^ y).sum()) <= sizes
+
+
 def node_texts(nodes: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """``node, text`` for the given nodes, with one text for each.
+    """``node, text, bits, size`` for the given nodes, with one text for each, its bit sketch and its number of shingles.
 
     A bitmap of fixed size lets most other texts go before they are shuffled.
     """
@@ -205,14 +238,34 @@ def node_texts(nodes: DataFrame, sets: DataFrame, documents: DataFrame) -> DataF
     bitmap = np.zeros(1 << 20, bool)
     bitmap[keys.select(F.shiftrightunsigned("text_key", 44).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch["text_key"].to_numpy().view(np.uint64) >> np.uint64(44)
             yield batch.filter(pa.array(bitmap[bits.astype(np.int64)]))
 
-    texts = documents.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(likely, "text_key bigint, text string")
+    texts = documents.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(needed, "text_key bigint, text string")
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            shingles, bounds = shingle_sets(part["text"])
+            columns = [part["node"], part["text"], pa.array(bit_sketches(shingles, bounds), pa.binary()), pa.array(np.diff(bounds), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "text", "bits", "size"])
+
     found = texts.join(keys, "text_key").groupBy("node").agg(F.first("text").alias("text"))
-    return written(found, "node-texts")
+    return written(found.mapInArrow(sketch, "node bigint, text string, bits binary, size bigint"), "node-texts")
+
+
+def likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that the bit sketches of both sets allow to be similar."""
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("bits").alias(f"{side}_bits"), F.col("size").alias(f"{side}_size")), side)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = zip(batch["a_bits"].to_pylist(), batch["b_bits"].to_pylist(), batch["sizes"].to_pylist(), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(*x) for x in sketches], pa.bool_()))
+
+    return pairs.select("a", "b", "a_bits", "b_bits", (F.col("a_size") + F.col("b_size")).alias("sizes")).mapInArrow(compare, "a bigint, b bigint")
 
 
 def rare_entries(texts: DataFrame, shards: int) -> DataFrame:
@@ -244,10 +297,8 @@ def rare_entries(texts: DataFrame, shards: int) -> DataFrame:
             keys, owner, place = shingles[order][kept], owner[kept], place[kept]
             shard = ((mix(keys) >> np.uint64(40)) % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
-            edge = np.searchsorted(shard[order], np.arange(shards + 1))
-            columns = (keys, part["node"].to_numpy()[owner], size[owner].astype(np.int32), place.astype(np.int32))
-            packed = [pa.array([x[order[a:b]].tobytes() for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()) for x in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *packed], names=["shard", "keys", "nodes", "sizes", "places"])
+            columns = {"keys": keys, "nodes": part["node"].to_numpy()[owner], "sizes": size[owner].astype(np.int32), "places": place.astype(np.int32)}
+            yield _packed(shard[order], {name: x[order] for name, x in columns.items()})
 
     return texts.mapInArrow(pick, "shard int, keys binary, nodes binary, sizes binary, places binary")
 
@@ -303,6 +354,17 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a bigint, b bigint")
 
 
+def groups_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, component`` of all sets that similar ``pairs`` link, without comparing every pair (``a < b``)."""
+    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    groups = components(written(similar(first, texts), "similar-pairs"))
+    rest = pairs
+    for side in ("a", "b"):
+        rest = rest.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
+    rest = rest.where("not a_group <=> b_group or a_group is null").select("a", "b").join(first, ["a", "b"], "left_anti")
+    return joined_components(groups, written(similar(rest, texts), "similar-pairs"))
+
+
 def link_across(table: pa.Table) -> pa.Table:
     """Links ``a, b`` from each set that ``asks`` to similar ones of the others, one for each other component."""
     table = table.take(pa.array(np.argsort(table["asks"].to_numpy(), kind="stable")))
@@ -324,15 +386,44 @@ def link_across(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def link_groups(crowd: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``a, b`` that join different components within the cells of ``crowd`` (``a, cell, size, component``).
-
-    Sets outside a cell's largest component are compared with all sets of the cell. Both sides are
-    cut into blocks of bounded size, and each pair of blocks is a group of its own.
+def _sketch_rows(sketches: list[bytes], width: int) -> np.ndarray:
+    """Bit sketches of one length as rows of 64-bit words, folded to ``width`` bytes."""
+    rows = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
+    while 8 * rows.shape[1] > width:
+        half = rows.shape[1] // 2
+        rows = rows[:, :half] ^ rows[:, half:]
+    return rows
+
+
+def near_sketches(table: pa.Table) -> pa.Table:
+    """``cell, node`` of the sets that ask, and of others, which may be similar to one of the other side in another component."""
+    asks, component, size = (table[c].to_numpy() for c in ("asks", "component", "size"))
+    bits = table["bits"].to_pylist()
+    length = np.fromiter(map(len, bits), np.int64, len(bits))
+    near = np.zeros(len(bits), bool)
+    for own in np.unique(length[asks]):
+        x = np.flatnonzero(asks & (length == own))
+        for other in (own // 2, own, 2 * own):  # similar sets have similar sizes
+            y = np.flatnonzero(~asks & (length == other))
+            if len(y):
+                mine, theirs = (_sketch_rows([bits[i] for i in at], min(own, other)) for at in (x, y))
+                for i, sketch in zip(x, mine, strict=True):
+                    differ = np.bitwise_count(theirs ^ sketch).sum(axis=1, dtype=np.int64)
+                    found = y[(9 * differ <= size[i] + size[y]) & (component[y] != component[i])]
+                    near[found] = True
+                    near[i] |= len(found) > 0
+    return table.select(["cell", "node"]).filter(pa.array(near))
+
+
+def in_blocks(crowd: DataFrame, limit: int) -> DataFrame:
+    """Members of cells, dealt into pairs of blocks: ``cell, asking_block, asked_block, asks, node, component``.
+
+    Sets outside a cell's largest component ask all sets of the cell. Both sides are cut into
+    blocks of about ``limit`` shingles, and each pair of blocks is a group of its own.
     """
     parts = crowd.groupBy("cell", "component").agg(F.sum(F.col("size") + SET_COST).alias("cost"))
     cells = parts.groupBy("cell").agg(F.sum("cost").alias("cost"), F.max(F.struct("cost", "component")).alias("main")).where("cost > main.cost")
-    asking, asked = (F.ceil(cost / BLOCK_SHINGLES) for cost in (F.col("cost") - F.col("main.cost"), F.col("cost")))
+    asking, asked = (F.ceil(cost / limit) for cost in (F.col("cost") - F.col("main.cost"), F.col("cost")))
     cells = cells.select("cell", F.col("main.component").alias("main"), asking.alias("asking"), asked.alias("asked"))
     members = written(crowd.withColumnRenamed("a", "node").join(cells, "cell"), "crowded-cells")
 
@@ -343,8 +434,20 @@ def link_groups(crowd: DataFrame, texts: DataFrame) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(f"{other}_block")
         return rows.select("cell", block, every, F.lit(asks).alias("asks"), "node", "component")
 
-    blocks = dealt(members.where("component != main"), True).unionByName(dealt(members, False)).join(texts, "node")
-    return blocks.groupBy("cell", "asking_block", "asked_block").applyInArrow(link_across, "a bigint, b bigint").distinct()
+    return dealt(members.where("component != main"), True).unionByName(dealt(members, False))
+
+
+def link_groups(crowd: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join different components within the cells of ``crowd`` (``a, cell, size, component``).
+
+    Bit sketches tell which sets may have a link at all. Only their texts are compared.
+    """
+    block = ("cell", "asking_block", "asked_block")
+    sketched = in_blocks(crowd, SKETCHED_SHINGLES).join(texts.select("node", "bits", "size"), "node")
+    near = sketched.groupBy(*block).applyInArrow(near_sketches, "cell bigint, node bigint").distinct().withColumnRenamed("node", "a")
+    crowd = written(crowd.join(near, ["cell", "a"], "left_semi"), "near-members")
+    blocks = in_blocks(crowd, BLOCK_SHINGLES).join(texts.select("node", "text"), "node")
+    return blocks.groupBy(*block).applyInArrow(link_across, "a bigint, b bigint").distinct()
 
 
 def text_sets(documents: DataFrame) -> DataFrame:
@@ -364,8 +467,8 @@ def group_similar(documents: DataFrame) -> DataFrame:
     """``doc_id, text_key, n_shingles, component_id, component`` of each row of ``documents``.
 
     ``component_id`` is the smallest id among the rows that links reach, the row's own
-    included; ``component`` names the group where ids are missing. NULL texts and texts without words have no shingles and no links. Repeated rows
-    are linked like other copies.
+    included; ``component`` names the group where ids are missing. NULL texts and texts
+    without words have no shingles and no links. Repeated rows are linked like other copies.
     """
     sets = written(text_sets(documents), "shingle-sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
@@ -384,13 +487,12 @@ def group_similar(documents: DataFrame) -> DataFrame:
     rare = rare_entries(texts.join(unsure, "node").select("node", "text"), shards)
     rare = written(rare.groupBy("shard").applyInArrow(meet_rare, "a bigint, b bigint, cell bigint, size bigint"), "rare-meetings")
     pairs = pairs.union(rare.where("b is not null").select("a", "b")).distinct()
-    links = written(similar(pairs, texts), "similar-pairs")
-    groups = components(links)
+    groups = groups_of(written(likely(pairs, texts), "likely-pairs"), texts)
     crowd = rare.where("cell is not null").drop("b").join(groups.withColumnRenamed("node", "a"), "a", "left")
     crowd = crowd.withColumn("component", F.coalesce("component", "a"))
     more = written(link_groups(crowd, texts), "similar-pairs")
     if not more.isEmpty():
-        groups = components(links.unionByName(more))
+        groups = joined_components(groups, more)
 
     least = full.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = least.groupBy("component").agg(F.min("least").alias("component_id"))
