@@ -39,7 +39,7 @@ from shiprisk.session import ensure_checkpoint_dir, work_path
 from shiprisk.sources.models import load_pipeline, load_search, save_pipeline, save_search
 from shiprisk.sources.records import add_records, read_records
 from shiprisk.sources.tables import order_lines, read_table
-from shiprisk.sources.versions import publish
+from shiprisk.sources.versions import current, publish
 from shiprisk.spec import DEFAULT_SPEC, FeatureSpec
 
 SPEC = DEFAULT_SPEC
@@ -390,6 +390,29 @@ def published_model(spark: SparkSession, tables_dir: str, grid: dict[str, list]
     return ml.best_model(cv_model), test
 
 
+def promote_if_better(spark: SparkSession, store: str, candidate: PipelineModel,
+                      test: DataFrame) -> dict[str, tuple[float | None, bool]]:
+    """Let ``candidate`` replace the model published at the path ``store`` if it predicts ``test`` better.
+
+    Returns the AUC and whether the model is served from now on, for ``published`` and
+    ``candidate``. Both are judged by the rows whose categories both know. Scorers that load
+    the current version always find a whole model.
+    """
+    published = load_pipeline(current(spark, store))
+    keep = [LABEL, *SPEC.inputs]
+    first = ml.score(published, test, SPEC, keep=keep).select(*keep, F.col("probability").alias("_published"))
+    both = ml.score(candidate, first, SPEC, keep=[LABEL, "_published"]).where("_published is not null and probability is not null")
+    both = both.select(LABEL, "_published", "probability").persist()
+    try:
+        old, new = (metrics.roc_auc(both, LABEL, c).first()["auc"] for c in ("_published", "probability"))
+    finally:
+        both.unpersist()
+    better = old is not None and new > old
+    if better:
+        publish(spark, store, lambda path: save_pipeline(candidate, path))
+    return {"published": (old, not better), "candidate": (new, better)}
+
+
 def load_model_and_score(spark: SparkSession, tables_dir: str, grid: dict[str, list] | None = None) -> DataFrame:
     """Test rows scored by the best model of the saved boosted-tree search."""
     model, test = published_model(spark, tables_dir, grid)
