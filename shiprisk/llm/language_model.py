@@ -1,19 +1,24 @@
-"""A word-pair language model in a compact trie, and text scores from it.
-
-The trie has two levels: words, and the words seen after each. It is split into shards by the
-first word. The first level holds whole sorted hashes, found by way of an index over their upper
-16 bits. Each word has a pair of monotone pointers into the second level, where only 32 bits
-of a successor's hash are stored, since its key is relative to its context. Probabilities are quantised to 16 bits on a log scale. Levels are
-plain arrays that scoring tasks map into memory, so that all tasks of a machine share them.
-
-Probabilities use absolute discounting: ``p(w | v) = max(c(vw) - D, 0) / c(v) + b(v) p(w)``.
-What the discount takes from the successors of v, b(v), goes to the distribution of single
-words, ``p(w) = (c(w) + 0.5) / (N + 0.5 (V + 1))``, which leaves a share for unknown words.
+"""A language model of three-word runs in a compact trie, and text scores from it.
+
+The trie has three levels: words, the words seen after each, and those seen after each pair.
+A node points to its successors by way of monotone pointers in Elias-Fano form, as are the
+sorted word hashes of the first level. Below it, 32 bits of a successor's hash are enough,
+since it is searched among the successors of its context only. Probabilities are quantised to
+16 bits on a log scale. Scoring tasks map the levels into memory, so that all tasks of a
+machine share them.
+
+The trie is split into shards by the first word and by the range that the second word's hash
+lies in, so the successors of a frequent word spread over several tasks. What the first word
+has in all shards together, its count and its share for unseen successors, is kept apart.
+
+Probabilities use absolute discounting: ``p(w | uv) = max(c(uvw) - D, 0) / c(uv) + b(uv) p(w | v)``,
+and likewise ``p(w | v)``. What the discount takes from the successors of a context, b, goes to
+the shorter context, and at last to single words: ``p(w) = (c(w) + 0.5) / (N + 0.5 (V + 1))``,
+which leaves a share for unknown words. The first word of a text has the end mark as its context.
 """
 
 from __future__ import annotations
 
-import io
 import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiprisk.llm.elias_fano import EliasFano, search
 from shiprisk.llm.quality_classifier import held_out
 from shiprisk.llm.tables import read_table, written
 from shiprisk.llm.token_files import open_folder
@@ -35,10 +41,15 @@ from shiprisk.session import fresh_path
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0x656E64)
 DISCOUNT = 0.75
-LEVELS = ("bins", "words", "counts", "backoff", "pointers", "next_words", "next_probs")
-SHARD_PAIRS = 2_000_000
-_BIN_BITS = 48
+#: Characters of training text for each shard.
+SHARD_CHARS = 16_000_000
+#: Ranges of second words that the successors of one word are spread by, as bits of their key.
+_RANGE_BITS = 4
 _STEPS = 4096  # of the quantised scale, for each power of ten
+#: Pair counts are stored as shares of this number.
+_MOST = 1e12
+#: Columns of counted runs: a trie of words, seconds and thirds, with the number of successors of each.
+RUNS = {"words": np.uint64, "n_seconds": np.uint32, "seconds": np.uint32, "n_thirds": np.uint32, "thirds": np.uint32, "n": np.uint32}
 
 
 def quantise(p: np.ndarray) -> np.ndarray:
@@ -51,7 +62,7 @@ def restore(codes: np.ndarray) -> np.ndarray:
     return 10.0 ** (codes / -_STEPS)
 
 
-def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For all tokens of the texts, ends included: the token before, the token, and each text's bounds."""
     w = segment(texts, lower=True)
     bounds = w.bounds + np.arange(len(w.bounds))
@@ -60,58 +71,93 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([[END], tokens[:-1]]).astype(np.uint64), tokens, bounds
 
 
-def next_key(words: np.ndarray) -> np.ndarray:
-    """The key of a word among the successors of another: the upper 32 bits of its hash."""
+def key(words: np.ndarray) -> np.ndarray:
+    """The key of a word among the successors of a context: the upper 32 bits of its hash."""
     return (words >> np.uint64(32)).astype(np.uint32)
 
 
-def build_shard(first: np.ndarray, following: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
-    """The levels of a shard, from word pairs with counts (pairs may repeat)."""
-    order = np.lexsort((following, first))
-    first, following, n = first[order], following[order], n[order].astype(np.int64)
-    new = np.ones(len(first), bool)
-    new[1:] = (first[1:] != first[:-1]) | (following[1:] != following[:-1])
-    n = np.add.reduceat(n, np.flatnonzero(new)) if len(n) else n
-    first, following = first[new], following[new]
-    edge = np.flatnonzero(np.diff(first, prepend=~first[:1]))
-    pointers = np.append(edge, len(first))
-    words, counts = first[edge], np.add.reduceat(n, edge) if len(n) else n
-    bins = np.searchsorted(words >> np.uint64(_BIN_BITS), np.arange((1 << 16) + 1))
-    return {
-        "bins": bins.astype(np.uint32),
-        "words": words,
-        "counts": counts,
-        "backoff": quantise(DISCOUNT * np.diff(pointers) / counts),
-        "pointers": pointers.astype(np.uint32),
-        "next_words": following,
-        "next_probs": quantise((n - DISCOUNT) / np.repeat(counts, np.diff(pointers))),
+def shard_of(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each pair, from the first word and the second one's key."""
+    part = (second >> np.uint32(32 - _RANGE_BITS)).astype(np.uint64)
+    return (mix(first * np.uint64(1 << _RANGE_BITS | 1) + part) % np.uint64(shards)).astype(np.int64)
+
+
+def _edges(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows begins."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
+
+
+def nest(first: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+    """Sorted, distinct runs of three as the columns of ``RUNS``."""
+    pair = _edges(first, second)
+    word = _edges(first[pair])
+    columns = first[pair][word], np.diff(word, append=len(pair)), second[pair], np.diff(pair, append=len(first)), third, n
+    return {name: c.astype(kind) for (name, kind), c in zip(RUNS.items(), columns, strict=True)}
+
+
+def build_shard(runs: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """The levels of a shard, from the columns of ``RUNS`` (runs may repeat), and what it knows of each first word."""
+    first = np.repeat(np.repeat(runs["words"], runs["n_seconds"]), runs["n_thirds"])
+    second = np.repeat(runs["seconds"], runs["n_thirds"])
+    order = np.lexsort((runs["thirds"], second, first))
+    first, second, third, n = first[order], second[order], runs["thirds"][order], runs["n"][order].astype(np.int64)
+    edge = _edges(first, second, third)
+    n = np.add.reduceat(n, edge) if len(n) else n
+    trie = nest(first[edge], second[edge], third[edge], n)
+    to_seconds, to_thirds = (np.concatenate([[0], np.cumsum(trie[c], dtype=np.int64)]) for c in ("n_seconds", "n_thirds"))
+    pairs = np.add.reduceat(n, to_thirds[:-1]) if len(n) else n
+    levels = {
+        **_flat("words", EliasFano.encode(trie["words"])),
+        **_flat("to_seconds", EliasFano.encode(to_seconds)),
+        "seconds": trie["seconds"],
+        "pairs": quantise((pairs - DISCOUNT) / _MOST),
+        "backoff": quantise(DISCOUNT * trie["n_thirds"] / pairs),
+        **_flat("to_thirds", EliasFano.encode(to_thirds)),
+        "thirds": trie["thirds"],
+        "probabilities": quantise((n - DISCOUNT) / np.repeat(pairs, trie["n_thirds"])),
     }
+    counts = np.add.reduceat(pairs, to_seconds[:-1]) if len(n) else n
+    return levels, {"word": trie["words"].view(np.int64), "n": counts, "kinds": trie["n_seconds"].astype(np.int64)}
+
 
+def _flat(name: str, numbers: EliasFano) -> dict[str, np.ndarray]:
+    return {f"{name}.{part}": values for part, values in vars(numbers).items()}
 
-def find(keys: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted key in ``keys[low:high]``, which ascend, or -1."""
-    low, end, high = low.astype(np.int64), high.astype(np.int64), high.astype(np.int64)
-    while (open_ := low < high).any():
-        middle = (low + high) >> 1
-        less = open_ & (keys[np.minimum(middle, len(keys) - 1)] < wanted)
-        low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-    hit = low < end
-    hit[hit] = keys[low[hit]] == wanted[hit]
-    return np.where(hit, low, -1)
+
+def _sequence(levels: dict[str, np.ndarray], name: str) -> EliasFano:
+    return EliasFano(*(levels[f"{name}.{part}"] for part in EliasFano.__dataclass_fields__))
+
+
+def save_levels(folder: str, name: str, levels: dict[str, np.ndarray]) -> None:
+    """Write arrays as one Arrow file, a column of one value for each. A task that runs again writes the same bytes."""
+    system, root = open_folder(folder)
+    system.create_dir(root, recursive=True)
+    schema = pa.schema([pa.field(c, pa.large_binary(), metadata={"kind": v.dtype.str}) for c, v in levels.items()])
+    columns = [pa.LargeBinaryArray.from_buffers(pa.large_binary(), 1, [None, pa.py_buffer(np.array([0, v.nbytes])), pa.py_buffer(np.ascontiguousarray(v))])
+               for v in levels.values()]
+    with system.open_output_stream(f"{root}/{name}.arrow", compression=None) as sink, pa.ipc.new_file(sink, schema) as file:
+        file.write_batch(pa.RecordBatch.from_arrays(columns, schema=schema))
 
 
 @lru_cache(maxsize=4096)
-def open_level(folder: str, shard: int, level: str) -> np.ndarray:
-    """A level of a shard, mapped into memory; from a remote store by way of an unnamed local file."""
+def open_levels(folder: str, name: str) -> dict[str, np.ndarray] | None:
+    """The arrays of a file, mapped into memory; from a remote store by way of an unnamed local file. None if no word fell there."""
     system, root = open_folder(folder)
-    path = f"{root}/{shard:06d}.{level}.npy"
+    path = f"{root}/{name}.arrow"
+    if system.get_file_info(path).type == fs.FileType.NotFound:
+        return None
     if isinstance(system, fs.LocalFileSystem):
-        return np.load(path, mmap_mode="r")
-    with tempfile.NamedTemporaryFile() as copy, system.open_input_stream(path) as source:
-        while data := source.read(1 << 24):
-            copy.write(data)
-        copy.flush()
-        return np.load(copy.name, mmap_mode="r")
+        source = pa.memory_map(path)
+    else:
+        with tempfile.NamedTemporaryFile() as copy, system.open_input_stream(path) as remote:
+            while data := remote.read(1 << 24):
+                copy.write(data)
+            copy.flush()
+            source = pa.memory_map(copy.name)
+    batch = pa.ipc.open_file(source).get_batch(0)
+    return {f.name: np.frombuffer(batch[f.name].buffers()[2] or b"", f.metadata[b"kind"].decode()) for f in batch.schema}
 
 
 @dataclass(frozen=True)
@@ -123,32 +169,44 @@ class TrieModel:
     tokens: int
     kinds: int
 
+    def _words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each word, and the share of its unseen successors."""
+        counts, backoff = np.zeros(len(words)), np.ones(len(words))
+        for s, which in _groups(words.view(np.int64) % self.shards):
+            if levels := open_levels(self.folder, f"words-{s:06d}"):
+                at = _sequence(levels, "words").find(words[which])
+                which, at = which[at >= 0], at[at >= 0]
+                counts[which], backoff[which] = levels["counts"][at], restore(levels["backoff"][at])
+        return counts, backoff
+
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Token counts and log10 probabilities of each text."""
-        before, tokens, bounds = token_pairs(texts)
+        before, tokens, bounds = text_tokens(texts)
         kind, words = pd.factorize(tokens)
-        counts, backoff, place = np.zeros(len(words)), np.ones(len(words)), np.full(len(words), -1)
-        shard = (mix(words) % np.uint64(self.shards)).astype(np.int64)
-        for s, which in _groups(shard):
-            bins, keys = open_level(self.folder, s, "bins"), open_level(self.folder, s, "words")
-            top = (words[which] >> np.uint64(_BIN_BITS)).astype(np.int64)
-            at = find(keys, bins[top], bins[top + 1], words[which])
-            which, at = which[at >= 0], at[at >= 0]
-            place[which], counts[which] = at, open_level(self.folder, s, "counts")[at]
-            backoff[which] = restore(open_level(self.folder, s, "backoff")[at])
-
+        counts, backoff = self._words(words)
         single = (counts + 0.5) / (self.tokens + 0.5 * (self.kinds + 1))
         # The word before: the kind of the token to the left, or of the end mark.
         left = np.concatenate([kind[-1:], kind[:-1]])
-        probability = backoff[left] * single[kind]
-        known = np.flatnonzero(place[left] >= 0)
-        for s, which in _groups(shard[left[known]]):
-            which = known[which]
-            at, pointers = place[left[which]], open_level(self.folder, s, "pointers")
-            at = find(open_level(self.folder, s, "next_words"), pointers[at], pointers[at + 1], next_key(tokens[which]))
+        seen, share, thirds = np.zeros(len(tokens)), np.ones(len(tokens)), np.zeros(len(tokens))
+        for s, which in _groups(shard_of(before, key(tokens), self.shards)):
+            if not (levels := open_levels(self.folder, f"runs-{s:06d}")):
+                continue
+            at = _sequence(levels, "words").find(before[which])
+            which, at = which[at >= 0], at[at >= 0]
+            pointers, seconds = _sequence(levels, "to_seconds"), levels["seconds"]
+            at = search(pointers[at], pointers[at + 1], key(tokens[which]), seconds.__getitem__)
             which, at = which[at >= 0], at[at >= 0]
-            probability[which] += restore(open_level(self.folder, s, "next_probs")[at])
-        sums = {"n_known": (counts > 0)[kind], "base_score": np.log10(single)[kind], "score": np.log10(probability)}
+            seen[which] = restore(levels["pairs"][at]) * _MOST
+            # A pair is the context of the token after it, unless its text ends there.
+            inner = tokens[which] != END
+            after, at = which[inner] + 1, at[inner]
+            share[after] = restore(levels["backoff"][at])
+            pointers, keys = _sequence(levels, "to_thirds"), levels["thirds"]
+            at = search(pointers[at], pointers[at + 1], key(tokens[after]), keys.__getitem__)
+            after, at = after[at >= 0], at[at >= 0]
+            thirds[after] = restore(levels["probabilities"][at])
+        by_pair = seen / np.maximum(counts[left], 1) + backoff[left] * single[kind]
+        sums = {"n_known": (counts > 0)[kind], "base_score": np.log10(single)[kind], "score": np.log10(thirds + share * by_pair)}
         return {"n_tokens": np.diff(bounds)} | {k: np.add.reduceat(v, bounds[:-1], dtype=v.dtype if v.dtype != bool else int) for k, v in sums.items()}
 
 
@@ -160,49 +218,44 @@ def _groups(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def train(documents: DataFrame, folder: str) -> TrieModel:
-    """Count the word pairs of all texts of ``documents`` and write the model below ``folder``."""
+    """Count the runs of three words of all texts of ``documents`` and write the model below ``folder``."""
     size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = 1 + size // (8 * SHARD_PAIRS)
+    shards = 1 + size // SHARD_CHARS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            before, tokens, _ = token_pairs(part["text"])
-            kind, _ = pd.factorize(mix(before * np.uint64(3) + tokens))
-            first = np.flatnonzero(np.diff(np.maximum.accumulate(kind), prepend=-1))
-            n = np.bincount(kind).astype(np.uint32)
-            shard = (mix(before[first]) % np.uint64(shards)).astype(np.int64)
-            order = np.lexsort((before[first], shard))
-            columns = before[first][order], next_key(tokens[first])[order], n[order]
-            edge = np.searchsorted(shard[order], np.arange(shards + 1))
-            packed = [pa.array([x[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()) for x in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards)), *packed], names=["shard", "first", "following", "n"])
+            before, tokens, _ = text_tokens(part["text"])
+            # Nothing but an end follows an end, so each pair has a successor for each time it occurs.
+            after = np.where(tokens == END, END, np.append(tokens[1:], END))
+            run, _ = pd.factorize(mix(mix(before * np.uint64(3) + tokens) + after))
+            place = np.flatnonzero(np.diff(np.maximum.accumulate(run), prepend=-1))
+            first, second, third, n = before[place], key(tokens[place]), key(after[place]), np.bincount(run)
+            shard = shard_of(first, second, shards)
+            order = np.lexsort((third, second, first, shard))
+            edge = _edges(shard[order])
+            packed = [nest(first[w], second[w], third[w], n[w]) for w in np.split(order, edge[1:])] if len(order) else []
+            columns = [pa.array([p[c].tobytes() for p in packed], pa.binary()) for c in RUNS]
+            yield pa.RecordBatch.from_arrays([pa.array(shard[order][edge]), *columns], names=["shard", *RUNS])
 
     def build(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        kinds = {"first": np.uint64, "following": np.uint32, "n": np.uint32}
-        levels = build_shard(*(np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in kinds.items()))
-        system, root = open_folder(folder)
-        system.create_dir(root, recursive=True)
-        for level in LEVELS:  # a task that runs again writes the same bytes
-            body = io.BytesIO()
-            np.save(body, levels[level])
-            with system.open_output_stream(f"{root}/{shard:06d}.{level}.npy", compression=None) as sink:
-                sink.write(body.getbuffer())
-        return pa.table({"tokens": [int(levels["counts"].sum())], "kinds": [len(levels["words"])]})
-
-    pairs = documents.select("text").mapInArrow(count, "shard bigint, first binary, following binary, n binary")
-    built = written(pairs.groupBy("shard").applyInArrow(build, "tokens bigint, kinds bigint"), "trie-shards")
+        runs = {c: np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in RUNS.items()}
+        levels, words = build_shard(runs)
+        save_levels(folder, f"runs-{table['shard'][0].as_py():06d}", levels)
+        return pa.table(words)
+
+    def keep_words(table: pa.Table) -> pa.Table:
+        word, n, kinds = (table[c].to_numpy() for c in ("word", "n", "kinds"))
+        order = np.argsort(word.view(np.uint64))
+        levels = {**_flat("words", EliasFano.encode(word.view(np.uint64)[order])), "counts": n[order], "backoff": quantise(DISCOUNT * kinds / n)[order]}
+        save_levels(folder, f"words-{table['home'][0].as_py():06d}", levels)
+        return pa.table({"tokens": [int(n.sum())], "kinds": [len(n)]})
+
+    runs = documents.select("text").mapInArrow(count, "shard bigint, " + ", ".join(f"{c} binary" for c in RUNS))
+    words = runs.groupBy("shard").applyInArrow(build, "word bigint, n bigint, kinds bigint")
+    words = words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds")).withColumn("home", F.pmod("word", F.lit(shards)))
+    built = written(words.groupBy("home").applyInArrow(keep_words, "tokens bigint, kinds bigint"), "trie-words")
     tokens, kinds = built.agg(F.sum("tokens"), F.sum("kinds")).first()
-    if tokens is None:  # no texts at all: one empty shard
-        system, root = open_folder(folder)
-        system.create_dir(root, recursive=True)
-        none = np.zeros(0, np.uint64)
-        for level, values in build_shard(none, none.astype(np.uint32), none).items():
-            with system.open_output_stream(f"{root}/000000.{level}.npy", compression=None) as sink:
-                np.save(body := io.BytesIO(), values)
-                sink.write(body.getbuffer())
-        return TrieModel(folder, 1, 0, 0)
-    return TrieModel(folder, shards, tokens, kinds)
+    return TrieModel(folder, shards, tokens or 0, kinds or 0)
 
 
 def score_documents(documents: DataFrame, model: TrieModel) -> DataFrame:

@@ -202,19 +202,36 @@ def test_pieces_equal_the_library(tokenizers):
         assert ids[a:b].tolist() == library.encode(text or "") and model.decode(ids[a:b]) == (text or "")
 
 
-def test_model_matches_its_formula(documents, scratch):
+def test_model_matches_its_formula(documents, scratch, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_CHARS", 5_000)
     model = language_model.train(documents, scratch)
-    texts = {r.doc_id: [*WORD.findall((r.text or "").lower()), None] for r in documents.collect() if r.doc_id < 100}
-    every = [[*WORD.findall((r.text or "").lower()), None] for r in documents.collect()]
-    single, pairs = Counter(w for t in every for w in t), Counter(x for t in every for x in zip([None, *t], t, strict=False))
-    kinds, n = Counter(v for v, _ in pairs), sum(single.values())
+    assert model.shards > 3
+    every = {r.doc_id: [*WORD.findall((r.text or "").lower()), None] for r in documents.collect()}
+    single, pairs = Counter(w for t in every.values() for w in t), Counter(x for t in every.values() for x in zip([None, *t], t, strict=False))
+    runs = Counter(x for t in every.values() for x in zip([None, *t], t, t[1:], strict=False))
+    kinds, longer, n = Counter(v for v, _ in pairs), Counter(x[:2] for x in runs), sum(single.values())
     assert (model.tokens, model.kinds) == (n, len(single))
 
-    def chance(v, w):
-        return (max(pairs[v, w] - 0.75, 0) + 0.75 * kinds[v] * (single[w] + 0.5) / (n + 0.5 * (len(single) + 1))) / single[v]
+    def base(w):
+        return (single[w] + 0.5) / (n + 0.5 * (len(single) + 1))
 
-    scores = model.score(pa.array([" ".join(t[:-1]) for t in texts.values()]))["score"]
-    assert scores == pytest.approx([sum(np.log10(chance(v, w)) for v, w in zip([None, *t], t, strict=False)) for t in texts.values()], rel=1e-3)
+    def chance(u, v, w):
+        p = (max(pairs[v, w] - 0.75, 0) + 0.75 * kinds[v] * base(w)) / single[v] if single[v] else base(w)
+        return p if u == "" or not pairs[u, v] else (max(runs[u, v, w] - 0.75, 0) + 0.75 * longer[u, v] * p) / pairs[u, v]
+
+    texts = [t for i, t in every.items() if i < 100] + [["w1", "unseen", "w2", "w3", None], [*every[3][:5], *every[7][2:]]]
+    found = model.score(pa.array([" ".join(t[:-1]) for t in texts]))
+    # The first word has no pair before it.
+    expected = [sum(np.log10(chance(*x)) for x in zip(["", None, *t], [None, *t], t, strict=False)) for t in texts]
+    assert found["score"] == pytest.approx(expected, rel=1e-3)
+    assert found["base_score"] == pytest.approx([sum(np.log10(base(w)) for w in t) for t in texts])
+    assert found["n_known"].tolist() == [sum(w in single for w in t) for t in texts]
+
+
+def test_model_of_nothing_scores_texts(documents, scratch):
+    model = language_model.train(documents.limit(0), scratch)
+    assert (model.tokens, model.kinds) == (0, 0)
+    assert language_model.score_documents(documents, model).where("score = base_score and n_known = 0").count() == documents.count()
 
 
 def test_licenses_allow_small_differences(spark):
