@@ -34,6 +34,8 @@ MAGIC = b"TOKZ"
 END_ID = 1
 #: Stands for a missing document id.
 NO_ID = -(2**63)
+#: Most ranges of ids that documents are dealt by, so that finding their bounds costs the same for any table.
+MAX_RANGES = 10_000
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -114,37 +116,41 @@ def training_pieces(tokens: DataFrame, ids: int = 1024) -> list[bytes]:
 def write_files(documents: DataFrame, folder: str, tokenizer_file: str, docs_per_file: int = 20_000, sample: int = 2_000) -> tuple[DataFrame, bytes]:
     """Write token files of about ``docs_per_file`` documents below ``folder``; returns their list and the dictionary.
 
-    The list has ``part, path, docs, tokens``; parts ascend with the ids. The dictionary is
+    The list has ``part, file, path, docs, tokens``; files ascend with the ids. Each range of ids, a part, is written
+    by a task of its own, which begins another file when one holds twice ``docs_per_file``. The dictionary is
     trained on a piece of each of about ``sample`` documents, chosen by a hash of their id. Rows with a NULL id
     are written first, as id -2^63; rows that share an id stand next to each other. A task
-    that runs again writes its own file anew, and the list names the one that counts.
+    that runs again writes its own files anew, and the list names those that count.
     """
-    spark = documents.sparkSession
     ids = documents.select("doc_id")
     n = ids.count()
-    cuts = ids.approxQuantile("doc_id", [k * docs_per_file / n for k in range(1, -(-n // docs_per_file))], 0.1 * docs_per_file / max(n, docs_per_file)) if n > docs_per_file else []
+    ranges = min(-(-n // docs_per_file), MAX_RANGES)
+    cuts = ids.approxQuantile("doc_id", [k / ranges for k in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
     cuts = tuple(sorted({int(c) for c in cuts}))
     picked = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(n, 1))) < sample)
     dictionary = train_dictionary(training_pieces(tokenized(picked, tokenizer_file)))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(folder)
         system.create_dir(root, recursive=True)
         made, writer, now = [], None, None
         for batch in batches:
             for part, doc_id, body in zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), batch["ids"], strict=True):
-                if part != now:
+                if part != now or len(writer.index) >= 2 * docs_per_file:
                     if writer:
                         writer.close()
-                    now, path = part, f"{root}/part-{part:08d}-{os.urandom(6).hex()}.tokz"
+                    now, path = part, f"{root}/part-{part:08d}-{len(made):04d}-{os.urandom(6).hex()}.tokz"
                     writer = TokenFileWriter(system.open_output_stream(path, compression=None), dictionary)
                     made.append((part, path, writer))
                 writer.add(doc_id, body.as_buffer().to_pybytes())
         if writer:
             writer.close()
-        rows = [{"part": p, "path": path, "docs": len(w.index), "tokens": sum(x[1] for x in w.index)} for p, path, w in made]
-        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("part", pa.int64()), ("path", pa.string()), ("docs", pa.int64()), ("tokens", pa.int64())]))
+        rows = [{"part": p, "file": k, "path": path, "docs": len(w.index), "tokens": sum(x[1] for x in w.index)} for k, (p, path, w) in enumerate(made)]
+        kinds = {"part": pa.int64(), "file": pa.int64(), "path": pa.string(), "docs": pa.int64(), "tokens": pa.int64()}
+        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds))
 
-    files = tokenized(documents, tokenizer_file, cuts).repartition(len(cuts) + 1, "part").sortWithinPartitions("part", "doc_id").mapInArrow(write, "part bigint, path string, docs bigint, tokens bigint")
+    dealt = tokenized(documents, tokenizer_file, cuts).repartitionById(len(cuts) + 1, F.col("part").cast("int"))
+    files = dealt.sortWithinPartitions("part", "doc_id").mapInArrow(write, "part bigint, file bigint, path string, docs bigint, tokens bigint")
     return written(files, "token-file-list"), dictionary
 
 
@@ -168,10 +174,10 @@ def read_files(files: DataFrame, folder: str, dictionary: bytes) -> DataFrame:
                 )
 
     # One row per file, so the running sum over all of them stays small.
-    first = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
-    placed = files.select("part", "path", first.alias("first"))
-    tasks = max(1, files.count())
-    return placed.repartition(tasks, "part").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    order = Window.orderBy("part", "file")
+    first = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
+    placed = files.select("path", first.alias("first"), F.row_number().over(order).alias("number"))
+    return placed.repartitionById(max(1, files.count()), "number").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -162,10 +162,13 @@ def test_search_equals_a_full_scan(spark):
     assert found == {q: sorted(((i, int(v @ whole[q])) for i, v in whole.items() if i != q), key=lambda x: (-x[1], x[0]))[:20] for q in whole if q % 20 == 0}
 
 
-def test_token_files_give_the_ids_back(documents, tokenizers, scratch):
+@pytest.mark.parametrize("ranges", [10_000, 1])
+def test_token_files_give_the_ids_back(documents, tokenizers, scratch, monkeypatch, ranges):
+    monkeypatch.setattr(token_files, "MAX_RANGES", ranges)
     path = f"{tokenizers}/word_bpe_49k.json"
     plain = word_tokenizer(path).tokenizer
-    files, dictionary = token_files.write_files(documents, scratch, path, docs_per_file=50)
+    files, dictionary = token_files.write_files(documents, scratch, path, docs_per_file=20)
+    assert files.agg(F.max("docs")).first()[0] <= 40 and files.count() >= 3
     start = 0
     found = {r.doc_id: r for r in token_files.read_files(files, scratch, dictionary).collect()}
     for row in sorted(documents.collect()):
