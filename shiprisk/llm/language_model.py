@@ -89,8 +89,13 @@ def _edges(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _first_places(kind: np.ndarray) -> np.ndarray:
+    """Where each kind occurs first, for kinds numbered in order of occurrence."""
+    return np.flatnonzero(np.diff(np.maximum.accumulate(kind), prepend=-1))
+
+
 def nest(first: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
-    """Sorted, distinct runs of three as the columns of ``RUNS``."""
+    """Distinct runs of three, sorted by their first two words, as the columns of ``RUNS``."""
     pair = _edges(first, second)
     word = _edges(first[pair])
     columns = first[pair][word], np.diff(word, append=len(pair)), second[pair], np.diff(pair, append=len(first)), third, n
@@ -187,26 +192,36 @@ class TrieModel:
         single = (counts + 0.5) / (self.tokens + 0.5 * (self.kinds + 1))
         # The word before: the kind of the token to the left, or of the end mark.
         left = np.concatenate([kind[-1:], kind[:-1]])
-        seen, share, thirds = np.zeros(len(tokens)), np.ones(len(tokens)), np.zeros(len(tokens))
-        for s, which in _groups(shard_of(before, key(tokens), self.shards)):
+        # Each pair is looked up once, however often it occurs, and so is its first word.
+        pair, _ = pd.factorize(mix(before * np.uint64(3) + tokens))
+        place = _first_places(pair)
+        first, second = before[place], key(tokens[place])
+        shard = shard_of(first, second, self.shards)
+        seen, share, low, high = np.zeros(len(place)), np.ones(len(place)), *np.zeros((2, len(place)), np.int64)
+        for s, which in _groups(shard):
             if not (levels := open_levels(self.folder, f"runs-{s:06d}")):
                 continue
-            at = _sequence(levels, "words").find(before[which])
-            which, at = which[at >= 0], at[at >= 0]
-            pointers, seconds = _sequence(levels, "to_seconds"), levels["seconds"]
-            at = search(pointers[at], pointers[at + 1], key(tokens[which]), seconds.__getitem__)
+            word, distinct = pd.factorize(first[which])
+            at = _sequence(levels, "words").find(distinct)
+            pointers = _sequence(levels, "to_seconds")
+            begin, end = pointers[np.maximum(at, 0)], np.where(at < 0, 0, pointers[at + 1])
+            at = search(begin[word], end[word], second[which], levels["seconds"].__getitem__)
             which, at = which[at >= 0], at[at >= 0]
-            seen[which] = restore(levels["pairs"][at]) * _MOST
-            # A pair is the context of the token after it, unless its text ends there.
-            inner = tokens[which] != END
-            after, at = which[inner] + 1, at[inner]
-            share[after] = restore(levels["backoff"][at])
-            pointers, keys = _sequence(levels, "to_thirds"), levels["thirds"]
-            at = search(pointers[at], pointers[at + 1], key(tokens[after]), keys.__getitem__)
-            after, at = after[at >= 0], at[at >= 0]
-            thirds[after] = restore(levels["probabilities"][at])
-        by_pair = seen / np.maximum(counts[left], 1) + backoff[left] * single[kind]
-        sums = {"n_known": (counts > 0)[kind], "base_score": np.log10(single)[kind], "score": np.log10(thirds + share * by_pair)}
+            seen[which], share[which] = restore(levels["pairs"][at]) * _MOST, restore(levels["backoff"][at])
+            pointers = _sequence(levels, "to_thirds")
+            low[which], high[which] = pointers[at], pointers[at + 1]
+        # A pair is the context of the token after it, unless its text ends there.
+        inner = np.flatnonzero((tokens != END) & (high > low)[pair])
+        context, thirds = pair[inner], np.zeros(len(tokens))
+        for s, which in _groups(shard[context]):
+            levels, at = open_levels(self.folder, f"runs-{s:06d}"), context[which]
+            after = inner[which] + 1
+            at = search(low[at], high[at], key(tokens[after]), levels["thirds"].__getitem__)
+            thirds[after[at >= 0]] = restore(levels["probabilities"][at[at >= 0]])
+        shares = np.ones(len(tokens))
+        shares[inner + 1] = share[context]
+        by_pair = seen[pair] / np.maximum(counts[left], 1) + backoff[left] * single[kind]
+        sums = {"n_known": (counts > 0)[kind], "base_score": np.log10(single)[kind], "score": np.log10(thirds + shares * by_pair)}
         return {"n_tokens": np.diff(bounds)} | {k: np.add.reduceat(v, bounds[:-1], dtype=v.dtype if v.dtype != bool else int) for k, v in sums.items()}
 
 
@@ -228,10 +243,10 @@ def train(documents: DataFrame, folder: str) -> TrieModel:
             # Nothing but an end follows an end, so each pair has a successor for each time it occurs.
             after = np.where(tokens == END, END, np.append(tokens[1:], END))
             run, _ = pd.factorize(mix(mix(before * np.uint64(3) + tokens) + after))
-            place = np.flatnonzero(np.diff(np.maximum.accumulate(run), prepend=-1))
+            place = _first_places(run)
             first, second, third, n = before[place], key(tokens[place]), key(after[place]), np.bincount(run)
             shard = shard_of(first, second, shards)
-            order = np.lexsort((third, second, first, shard))
+            order = np.lexsort((second, first, shard))
             edge = _edges(shard[order])
             packed = [nest(first[w], second[w], third[w], n[w]) for w in np.split(order, edge[1:])] if len(order) else []
             columns = [pa.array([p[c].tobytes() for p in packed], pa.binary()) for c in RUNS]
