@@ -35,3 +35,9 @@ def order_month(text: Column | str) -> Column:
     """Month 1-12 of a month-first order time, NULL when the text does not parse."""
     text = _col(text)
     return F.when(parse_order_time(text).isNotNull(), F.substring_index(text, "/", 1).cast("int"))
+
+
+def order_year(text: Column | str) -> Column:
+    """Year of a month-first order time, NULL when the text does not parse."""
+    text = _col(text)
+    return F.when(parse_order_time(text).isNotNull(), F.substring(F.substring_index(text, "/", -1), 1, 4).cast("int"))
