@@ -19,6 +19,8 @@ from shiprisk.sources.versions import current, publish
 from shiprisk.spec import DEFAULT_SPEC
 
 KEY, LABEL, INPUTS = DEFAULT_SPEC.key, DEFAULT_SPEC.label, DEFAULT_SPEC.inputs
+#: So many repeated keys are sent to all tasks at most.
+MOST_REPEATED = 1_000_000
 
 
 def merge_export(spark: SparkSession, store: str, export: DataFrame, key: str = KEY) -> DataFrame:
@@ -28,13 +30,31 @@ def merge_export(spark: SparkSession, store: str, export: DataFrame, key: str =
     whole row from there, NULLs included; repeated rows count as one. Readers see the old
     table until the new one is complete, and merging the same export again changes nothing.
     """
-    rows = export.withColumn("_new", F.lit(1))
+    once, repeated = _one_per_key(export, key)
     if folder := current(spark, store):
-        rows = rows.unionByName(spark.read.parquet(folder).select(*export.columns).withColumn("_new", F.lit(0)))
+        # Only the keys of the export are needed to find the stored rows that stay.
+        keys = export.select(F.col(key).alias("_key")).distinct().hint("shuffle_hash")
+        stored = spark.read.parquet(folder).select(*export.columns)
+        once = once.unionByName(stored.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti"))
+    try:
+        return spark.read.parquet(publish(spark, store, lambda path: once.write.parquet(path)))
+    finally:
+        repeated.unpersist()
+
+
+def _one_per_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """One of the ``rows`` for each ``key``, and the cached keys that occur repeatedly.
+
+    Rows whose key occurs once stay where they are. The others are grouped, or all rows if
+    more than ``MOST_REPEATED`` keys are repeated.
+    """
+    repeated = rows.groupBy(F.col(key).alias("_key")).count().where("count > 1").select("_key").persist()
+    few, same = repeated.count() <= MOST_REPEATED, F.col(key).eqNullSafe(F.col("_key"))
     # Repeats collapse before the shuffle, so a key with very many of them is no burden.
-    row = F.struct(*[F.col(c) for c in export.columns])
-    merged = rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(row, "_new").alias("_row")).select("_row.*")
-    return spark.read.parquet(publish(spark, store, lambda path: merged.write.parquet(path)))
+    grouped = rows.join(F.broadcast(repeated), same, "left_semi") if few else rows
+    row = F.struct(*[F.col(c) for c in rows.columns])
+    collapsed = grouped.groupBy(F.col(key).alias("_key")).agg(F.first(row).alias("_row")).select("_row.*")
+    return rows.join(F.broadcast(repeated), same, "left_anti").unionByName(collapsed) if few else collapsed, repeated
 
 
 def _values(rows: DataFrame, live: bool) -> DataFrame:

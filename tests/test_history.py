@@ -20,6 +20,19 @@ def test_merging_an_export(spark, scratch):
     assert spark.read.parquet(current(spark, store)).count() == 5
 
 
+def test_only_repeated_keys_are_grouped(spark, scratch, monkeypatch):
+    from shiprisk.plans import history
+    old = spark.createDataFrame([(None, "x", 0), (1, "a", 1), (2, "b", 2), (2, "b", 2)], TABLE)
+    new = spark.createDataFrame([(None, "y", 1), (None, "y", 1), (2, "c", 3), (3, "d", 4)], TABLE)
+    rows, repeated = history._one_per_key(old, "order_item_id")
+    assert [r._key for r in repeated.collect()] == [2] and rows.count() == 3
+    for most in (history.MOST_REPEATED, 0):  # with 0, all rows are grouped
+        monkeypatch.setattr(history, "MOST_REPEATED", most)
+        merge_export(spark, f"{scratch}/{most}", old)
+        found = {tuple(r) for r in merge_export(spark, f"{scratch}/{most}", new).collect()}
+        assert found == {(None, "y", 1), (1, "a", 1), (2, "c", 3), (3, "d", 4)}
+
+
 def test_drift_between_tables(spark):
     columns = ", ".join(f"{c} string" for c in INPUTS)
     rows = lambda values: spark.createDataFrame([(v,) + ("same",) * (len(INPUTS) - 1) for v in values], columns)
