@@ -46,6 +46,19 @@ def test_more_candidates_need_no_more_jobs(spark, rows):
     assert 0 < jobs[4] < 1.3 * jobs[1]
 
 
+def test_more_trees_need_no_more_jobs(spark, rows):
+    encoding = feat.fit_features(rows)
+    categories = [len(v) for v in feat.vocabularies(encoding).values()]
+    together = boosting.Boosting(encoding.transform(rows), SPEC.numeric, [SPEC.index_col(c) for c in SPEC.categorical], categories, SPEC.label, "fold", [8], ml.SEED)
+    jobs = []
+    for trees in (1, 12):
+        spark.sparkContext.setJobGroup(f"trees-{trees}", "boosted trees")
+        together.fit([{"fold": 0, "maxBins": 8, "stepSize": 0.1}], 3, [trees])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trees-{trees}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
 def test_areas_by_group(spark):
     data = [(0, 1, 0.5, 2), (0, 0, 0.5, 1), (0, 0, 0.1, 3), (1, 1, 0.0, 1), (1, 0, 1.0, 2), (2, 1, 0.3, 1), (3, 0, 0.3, 1)]
     df = spark.createDataFrame(data, "g int, y int, s double, n long")
