@@ -1,6 +1,7 @@
 """Boosted trees fitted together: the models of Spark ML, in about as many jobs as one of them."""
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -59,6 +60,16 @@ def test_more_trees_need_no_more_jobs(spark, rows):
     assert jobs[0] == jobs[1] > 0
 
 
+def test_repeated_rows_are_refitted_once(rows, monkeypatch):
+    fitted = []
+    fit = GBTClassifier._fit
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda self, df: fitted.append(df.count()) or fit(self, df))
+    grid = {"maxIter": [2], "maxDepth": [2]}
+    once, thrice = (cross_validate(df, ml.boosted_trees(), grid, folds=3) for df in (rows, rows.union(rows).union(rows)))
+    assert fitted == [rows.select(*SPEC.inputs, SPEC.label).distinct().count()] * 2
+    assert thrice.avgMetrics == pytest.approx(once.avgMetrics, abs=1e-9)
+
+
 def test_areas_by_group(spark):
     data = [(0, 1, 0.5, 2), (0, 0, 0.5, 1), (0, 0, 0.1, 3), (1, 1, 0.0, 1), (1, 0, 1.0, 2), (2, 1, 0.3, 1), (3, 0, 0.3, 1)]
     df = spark.createDataFrame(data, "g int, y int, s double, n long")
