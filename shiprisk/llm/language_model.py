@@ -43,6 +43,8 @@ END = np.uint64(0x656E64)
 DISCOUNT = 0.75
 #: Characters of training text for each shard.
 SHARD_CHARS = 16_000_000
+#: Bytes of text whose runs are counted together; the more, the fewer runs are sent on twice.
+COUNTED_BYTES = 16 << 20
 #: Ranges of second words that the successors of one word are spread by, as bits of their key.
 _RANGE_BITS = 4
 _STEPS = 4096  # of the quantised scale, for each power of ten
@@ -102,6 +104,23 @@ def nest(first: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray
     return {name: c.astype(kind) for (name, kind), c in zip(RUNS.items(), columns, strict=True)}
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """32-bit numbers, many of them equal, in few bytes: the distinct ones, and the place of each among them."""
+    place, distinct = pd.factorize(values)
+    # Bytes of the same weight stand side by side, since the upper ones are mostly 0.
+    planes = place.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    sizes = np.array([len(values), len(distinct)], "<u4").tobytes()
+    return sizes + pa.compress(distinct.astype("<u4").tobytes() + planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    """The numbers that ``squeeze`` was given."""
+    size, kinds = np.frombuffer(data, "<u4", 2).tolist()
+    found = np.frombuffer(pa.decompress(data[8:], 4 * (size + kinds), codec="zstd"), np.uint8)
+    place = np.ascontiguousarray(found[4 * kinds:].reshape(4, -1).T).view("<u4").ravel()
+    return found[: 4 * kinds].view("<u4")[place]
+
+
 def build_shard(runs: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
     """The levels of a shard, from the columns of ``RUNS`` (runs may repeat), and what it knows of each first word."""
     first = np.repeat(np.repeat(runs["words"], runs["n_seconds"]), runs["n_thirds"])
@@ -238,7 +257,7 @@ def train(documents: DataFrame, folder: str) -> TrieModel:
     shards = 1 + size // SHARD_CHARS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=COUNTED_BYTES):
             before, tokens, _ = text_tokens(part["text"])
             # Nothing but an end follows an end, so each pair has a successor for each time it occurs.
             after = np.where(tokens == END, END, np.append(tokens[1:], END))
@@ -249,11 +268,12 @@ def train(documents: DataFrame, folder: str) -> TrieModel:
             order = np.lexsort((second, first, shard))
             edge = _edges(shard[order])
             packed = [nest(first[w], second[w], third[w], n[w]) for w in np.split(order, edge[1:])] if len(order) else []
-            columns = [pa.array([p[c].tobytes() for p in packed], pa.binary()) for c in RUNS]
+            columns = [pa.array([p[c].tobytes() if c == "words" else squeeze(p[c]) for p in packed], pa.binary()) for c in RUNS]
             yield pa.RecordBatch.from_arrays([pa.array(shard[order][edge]), *columns], names=["shard", *RUNS])
 
     def build(table: pa.Table) -> pa.Table:
-        runs = {c: np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in RUNS.items()}
+        runs = {c: np.concatenate([unsqueeze(v.as_py()) for v in table[c]]) for c in RUNS if c != "words"}
+        runs["words"] = np.frombuffer(b"".join(table["words"].to_pylist()), RUNS["words"])
         levels, words = build_shard(runs)
         save_levels(folder, f"runs-{table['shard'][0].as_py():06d}", levels)
         return pa.table(words)

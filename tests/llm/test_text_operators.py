@@ -205,6 +205,16 @@ def test_pieces_equal_the_library(tokenizers):
         assert ids[a:b].tolist() == library.encode(text or "") and model.decode(ids[a:b]) == (text or "")
 
 
+def test_counted_runs_take_little_room():
+    # Made-up word keys, distributed like words: few are frequent.
+    rng = np.random.default_rng(1)
+    keys = rng.integers(0, 2**32, 5_000, dtype=np.uint32)[np.minimum(rng.zipf(1.3, 100_000), 5_000) - 1]
+    packed = language_model.squeeze(keys)
+    assert (language_model.unsqueeze(packed) == keys).all() and len(packed) < keys.nbytes / 2
+    for few in (keys[:0], keys[:1]):
+        assert language_model.unsqueeze(language_model.squeeze(few)).tolist() == few.tolist()
+
+
 def test_model_matches_its_formula(documents, scratch, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_CHARS", 5_000)
     model = language_model.train(documents, scratch)
