@@ -125,6 +125,13 @@ def test_saved_search_is_loaded_and_refit_adds_another(spark, tables):
     assert second.avgMetrics == pytest.approx(first.avgMetrics, abs=1e-9)
 
 
+def test_stored_search_needs_no_balancing(spark, tables, monkeypatch):
+    grid = {"maxDepth": [2], "maxIter": [1]}
+    first, _ = training.tuned_search(spark, tables, "boosted", refit=True, grid=grid)
+    monkeypatch.setattr(training, "oversample_minority", None)
+    assert training.tuned_search(spark, tables, "boosted", grid=grid)[0].uid == first.uid
+
+
 def test_screen_features_candidates_and_importances(spark, tables):
     rows = {r.feature: r.importance for r in training.screen_features(spark, tables).collect()}
     assert sum(rows.values()) == pytest.approx(1.0, abs=1e-9) and min(rows.values()) >= 0
