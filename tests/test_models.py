@@ -142,6 +142,21 @@ def test_screen_features_candidates_and_importances(spark, tables):
     assert {"category_id", "department_id", "order_date", "shipping_mode", "type"} <= set(rows)
 
 
+def test_screening_encodes_rows_once(spark, tables, monkeypatch):
+    from pyspark.ml.classification import RandomForestClassifier
+    kept, fit = [], RandomForestClassifier._fit
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, df: kept.append(df.is_cached) or fit(self, df))
+    training.screen_features(spark, tables)
+    assert kept == [True]
+
+
+def test_screening_counts_values_of_all_rows(spark):
+    # Both columns have few values among the first rows.
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("cast(greatest(id, 29899) as string) as most", "cast(greatest(id, 29900) as string) as fits")
+    assert rows.distinct().count() == 101
+    assert training.screen_candidates(rows) == (["order_date"], ["fits"])
+
+
 def test_saved_model_reloads_with_identical_probabilities(spark, tables):
     rows = training.save_fitted_model(spark, tables).collect()
     assert rows and all(r.probability == r.reloaded_probability for r in rows)
